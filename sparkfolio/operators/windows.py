@@ -46,3 +46,30 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: dict[st
     """Adds, for each ``{out: source}``, the value of ``source`` on the previous row of the key."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumns({out: F.lag(src).over(w) for out, src in cols.items()})
+
+
+def previous_in_order(df: DataFrame, keys: list[str], order: list[str], cols: dict[str, str],
+                      chunk: Column | None = None) -> DataFrame:
+    """Adds, for each ``{out: source}``, ``source`` on the key's previous row in ``order``.
+
+    ``order`` must be unique within a key. With ``chunk`` (never decreasing along ``order``, such
+    as the year of a date) the lookup runs per ``(keys, chunk)``; the first row of a chunk takes
+    the last row of the nearest earlier chunk from a small table of chunk ends. A key with a
+    large share of the rows is then spread over many tasks.
+    """
+    if chunk is None:
+        return previous_row(df, keys, order, cols)
+    d = df.withColumn("__chunk", chunk)
+    w = Window.partitionBy(*keys, "__chunk").orderBy(*order)
+    d = d.withColumns({f"__lag_{out}": F.lag(src).over(w) for out, src in cols.items()}) \
+        .withColumn("__first", F.row_number().over(w) == 1)
+    sources = sorted(set(cols.values()))
+    ends = d.groupBy(*keys, "__chunk").agg(
+        F.max_by(F.struct(*[F.col(s).alias(s) for s in sources]), F.struct(*order)).alias("__end"))
+    wc = Window.partitionBy(*keys).orderBy("__chunk")
+    carry = ends.select(*keys, "__chunk", F.lag("__end").over(wc).alias("__carry"))
+    joined = null_safe_join(d, carry, [*keys, "__chunk"], "left")
+    return joined.withColumns({
+        out: F.when(F.col("__first"), F.col(f"__carry.{src}")).otherwise(F.col(f"__lag_{out}"))
+        for out, src in cols.items()
+    }).drop("__chunk", "__first", "__carry", *[f"__lag_{out}" for out in cols])
