@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfolio.session import checkpoint_root
+
 
 def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
@@ -24,6 +26,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     own label, which halves long chains. Every round's labels are checkpointed into the shared
     checkpoint folder, cutting the lineage; the loop ends when a round changes no label.
     """
+    checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint()
