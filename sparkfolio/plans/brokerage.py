@@ -176,6 +176,12 @@ FROM trades GROUP BY 1, 2
 """
 
 
+STREAM_POSITIONS_SQL = r"""
+SELECT user_id, upper(trim(symbol)) AS symbol, CAST(SUM(shares) AS BIGINT) AS shares, COUNT(*) AS trades
+FROM trades GROUP BY 1, 2
+"""
+
+
 def account_valuation(accounts: DataFrame, trades: DataFrame, payloads: DataFrame) -> DataFrame:
     """Cash plus every non-zero holding at its latest usable quote, for every account; the value
     is NULL when a holding has no quote, and those holdings are counted."""
