@@ -15,8 +15,11 @@ from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfolio.session import ship_package
+
 # Reasons, in the order they are checked for each side.
 BUY_CHECKS = ["missing_symbol", "unknown_symbol", "not_integer", "not_positive", "insufficient_cash"]
 SELL_CHECKS = ["missing_symbol", "unknown_symbol", "not_integer", "no_position", "not_positive",
@@ -73,31 +76,42 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
 
 
+# Row kinds of the settlement input, in the order they sort within a user.
+ACCOUNT, HOLDING, REQUEST = 0, 1, 2
+INPUT_COLUMNS = ["kind", "user_id", "request_id", "ts", "side", "symbol", "shares", "price", "company_name",
+                 "cash", "position"]
+
+
 def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold over rows sorted by (user_id, ts, request_id), carrying one user's state at a time.
+    """Fold over rows sorted by (user_id, kind, ts, request_id), one user's state at a time.
 
-    Each row carries the user's opening cash (``init_cash``, NULL without an account) and the
-    opening holding of its symbol (``init_position``).
+    A user's rows start with its account row (opening cash) and its holding rows (opening
+    position per symbol), then its requests. Repeated deliveries of a request sort next to
+    each other and are decided once.
     """
     user = object()
     cash = None
     holdings: dict = {}
+    last_request = None
     for batch in batches:
         out = []
         for r in batch.itertuples(index=False):
             if r.user_id != user:
-                user, cash, holdings = r.user_id, _none(r.init_cash), {}
+                user, cash, holdings, last_request = r.user_id, None, {}, None
+            if r.kind == ACCOUNT:
+                cash = _none(r.cash)
+                continue
+            if r.kind == HOLDING:
+                holdings[r.symbol] = int(r.position)
+                continue
+            if r.request_id == last_request:
+                continue
+            last_request = r.request_id
             symbol = _none(r.symbol)
             shares = _none(r.shares)
             shares = None if shares is None else int(shares)
             price = _none(r.price)
-            if symbol:
-                if symbol not in holdings:
-                    init = _none(r.init_position)
-                    holdings[symbol] = 0 if init is None else int(init)
-                position = holdings[symbol]
-            else:
-                position = 0
+            position = holdings.get(symbol, 0) if symbol else 0
             reason, cash, position = decide(r.side, symbol, shares, price, cash, position)
             if symbol:
                 holdings[symbol] = position
@@ -107,11 +121,27 @@ def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=[f.name for f in DECISION_SCHEMA.fields])
 
 
-def settle(requests: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Run the fold. ``requests`` has request_id, user_id, ts, side, symbol, shares (bigint),
-    price (decimal), company_name, init_cash (decimal, NULL without an account) and
-    init_position (bigint)."""
+def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
+           partitions: int | None = None) -> DataFrame:
+    """Run the fold.
+
+    ``requests``: request_id, user_id, ts, side, symbol, shares (bigint), price (decimal) and
+    company_name; repeated deliveries may be present. ``accounts``: user_id and cash.
+    ``holdings``: user_id, symbol and position (opening net shares). The three are unioned and
+    shuffled by user once; no join is needed to bring a user's opening state to its requests.
+    """
     spark = requests.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = requests.repartition(n, "user_id").sortWithinPartitions("user_id", "ts", "request_id")
+    typed = {f.name: f.dataType for f in DECISION_SCHEMA.fields}
+    typed.update({"kind": T.IntegerType(), "cash": T.DecimalType(18, 4), "position": T.LongType()})
+
+    def shaped(df: DataFrame, kind: int) -> DataFrame:
+        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c)
+                           for c in INPUT_COLUMNS if c != "kind"], F.lit(kind).alias("kind"))
+
+    rows = (shaped(accounts.select("user_id", "cash"), ACCOUNT)
+            .unionByName(shaped(holdings.select("user_id", "symbol", "position"), HOLDING))
+            .unionByName(shaped(requests, REQUEST)))
+    ordered = rows.repartition(n, "user_id").sortWithinPartitions("user_id", "kind", "ts", "request_id")
     return ordered.mapInPandas(settle_sorted, DECISION_SCHEMA)

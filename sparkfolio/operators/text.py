@@ -10,10 +10,12 @@ import html
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfolio.session import ship_package
+
 # Tags kept by the post cleaner; all others are removed and their text kept.
 ALLOWED_TAGS = frozenset([
     "a", "abbr", "acronym", "address", "b", "br", "div", "dl", "dt", "em", "h1", "h2", "h3", "h4",
@@ -120,9 +122,11 @@ def _unescape_udf(s: pd.Series) -> pd.Series:
 
 def clean_html(c) -> Column:
     """Column form of :func:`clean_html_text`."""
+    ship_package(SparkSession.active())
     return _clean_html_udf(F.col(c) if isinstance(c, str) else c)
 
 
 def unescape_html(c) -> Column:
     """Column form of :func:`unescape_text`."""
+    ship_package(SparkSession.active())
     return _unescape_udf(F.col(c) if isinstance(c, str) else c)

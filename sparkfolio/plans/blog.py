@@ -27,8 +27,9 @@ POST_COLUMNS = ["id", "user_name", "title", "subtitle", "img_url", "body", "time
 
 
 def unique_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id (repeated deliveries are identical copies)."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per change_id. Repeated deliveries are identical copies, so a hash distinct over
+    the whole row removes them."""
+    return changes.distinct()
 
 
 def change_failures(changes: DataFrame, accounts: DataFrame) -> DataFrame:

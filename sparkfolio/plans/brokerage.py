@@ -22,19 +22,22 @@ from sparkfolio.plans.market import (
     daily_closes,
     quote_snapshot,
 )
-from sparkfolio.session import new_output_dir
+from sparkfolio.session import checkpoint_root, new_output_dir
 from sparkfolio.sources.payloads import quotes
 from sparkfolio.sources.sinks import write_snapshot
 from sparkfolio.sources.tables import read_table
 
+# Rows of a table broadcast to every task without a second thought.
+BROADCAST_ROWS = 5_000_000
 # Ledger labels of a buy and a sell.
 BUY_LABEL = "Buy"
 SELL_LABEL = "sell"
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id (repeated deliveries are identical copies)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id. Repeated deliveries are identical copies, so a hash distinct over
+    the whole row removes them (combining map-side) without picking among columns."""
+    return requests.distinct()
 
 
 def holdings(trades: DataFrame) -> DataFrame:
@@ -84,20 +87,13 @@ SELECT request_id, user_id, ts, failures, len(failures) = 0 AS valid FROM f
 
 # --- settlement -------------------------------------------------------------------------------
 
-def priced_requests(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
-                    payloads: DataFrame) -> DataFrame:
-    """Requests ready to settle: parsed shares, the latest usable quote at or before the request
-    (an as-of lookup chunked by day), opening cash and the opening holding of the symbol."""
-    reqs = unique_requests(requests).select(
-        "request_id", "user_id", "ts", "side", normalize_symbol("symbol").alias("symbol"),
-        whole_number("shares").alias("shares"))
+def priced_requests(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Requests with parsed shares and the latest usable quote at or before each request (an
+    as-of lookup chunked by day). Repeated deliveries are kept; the fold decides each once."""
+    reqs = requests.select("request_id", "user_id", "ts", "side", normalize_symbol("symbol").alias("symbol"),
+                           whole_number("shares").alias("shares"))
     q = quotes(payloads).select("symbol", "fetched_at", "fetch_id", "price", F.col("name").alias("company_name"))
-    priced = asof_join(reqs, q, "symbol", "ts", "fetched_at", "fetch_id", ["price", "company_name"],
-                       chunk=day_chunk)
-    opening = holdings(trades).withColumnRenamed("shares", "init_position")
-    cash = accounts.select("user_id", F.col("cash").alias("init_cash"))
-    return (priced.join(cash, "user_id", "left")
-            .join(opening, ["user_id", "symbol"], "left"))
+    return asof_join(reqs, q, "symbol", "ts", "fetched_at", "fetch_id", ["price", "company_name"], chunk=day_chunk)
 
 
 def settle_trades(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
@@ -105,7 +101,8 @@ def settle_trades(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
     """Decide every request in (ts, request_id) order per user; one row per request_id with the
     decision, the reason and the user's cash and position after it (plus the quote's company
     name, used for the ledger)."""
-    return settle(priced_requests(requests, accounts, trades, payloads))
+    opening = holdings(trades).select("user_id", "symbol", F.col("shares").alias("position"))
+    return settle(priced_requests(requests, payloads), accounts, opening)
 
 
 def ledger_rows(decisions: DataFrame, trades: DataFrame) -> DataFrame:
@@ -306,31 +303,38 @@ def approx_distinct_traders_per_symbol(trades: DataFrame, rsd: float | None = No
     return agg.select("symbol", "month", "trades", F.least("__est", "trades").alias("traders"))
 
 
-def daily_portfolio_value(trades: DataFrame, closes: DataFrame) -> DataFrame:
+def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
+                          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Market value of every user's holdings on every calendar day from their first trade.
 
     The calendar is the set of days with closes, numbered once (bounded by the calendar). A
-    trade counts from the first calendar day on or after its date. Each (user, symbol) position
-    is kept as intervals of constant shares, expanded to the calendar days it covers, and priced
-    with the symbol's close carried forward to each day; nothing pairs rows within a group.
+    trade counts from the first calendar day on or after its date. Trades are partitioned by
+    user once; per (user, symbol) the position is kept as intervals of constant shares and
+    expanded to the calendar days it covers. The closes, carried forward per symbol to every
+    calendar day, are broadcast when their size (symbols x days) is below ``broadcast_rows``,
+    so the expanded rows are priced and summed per user and day inside the
+    task that made them; a user's work is bounded by symbols held times calendar days, however
+    many trades the user has. Each symbol's closes form one array over the calendar, and each
+    holding interval takes its slice of it, so no per-day join is needed.
     """
+    spark = trades.sparkSession
+    checkpoint_root(spark)
+    closes = closes.select("symbol", "day", "close").checkpoint()
     calendar = closes.select("day").distinct()
     numbered = calendar.withColumn("i", F.row_number().over(Window.orderBy("day")) - 1)
-    last_i = numbered.agg(F.max("i")).first()[0]
+    bounds = numbered.agg(F.max("i"), F.max("day")).first()
+    last_i, hi = bounds[0], bounds[1]
     if last_i is None:
-        return trades.sparkSession.createDataFrame(
-            [], "user_id bigint, day date, holdings_value double, unpriced bigint")
-    lo, hi = trades.agg(F.min(F.to_date("transaction_date"))).first()[0], calendar.agg(F.max("day")).first()[0]
-    if lo is None:
-        lo = hi
-    span = trades.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(min(lo, hi)), F.lit(hi))).alias("d"))
+        return spark.createDataFrame([], "user_id bigint, day date, holdings_value double, unpriced bigint")
+    lo = trades.agg(F.min(F.to_date("transaction_date"))).first()[0] or hi
+    span = spark.range(1).select(F.explode(F.sequence(F.lit(min(lo, hi)), F.lit(hi))).alias("d"))
     w_next = Window.orderBy("d").rowsBetween(0, Window.unboundedFollowing)
     day_map = (span.join(numbered.withColumnRenamed("day", "d"), "d", "left")
                .select("d", F.first("i", ignorenulls=True).over(w_next).alias("i"))
                .where(F.col("i").isNotNull()))
-    dated = trades.select("user_id", normalize_symbol("symbol").alias("symbol"), "shares",
-                          F.to_date("transaction_date").alias("d")).join(F.broadcast(day_map), "d")
+    dated = (trades.select("user_id", normalize_symbol("symbol").alias("symbol"), "shares",
+                           F.to_date("transaction_date").alias("d"))
+             .join(F.broadcast(day_map), "d").repartition("user_id"))
     changes = dated.groupBy("user_id", "symbol", "i").agg(F.sum("shares").alias("delta"))
     w_pos = Window.partitionBy("user_id", "symbol").orderBy("i")
     intervals = changes.select(
@@ -340,20 +344,30 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame) -> DataFrame:
     held = (intervals.where(F.col("shares") != 0)
             .select("user_id", "symbol", "shares", F.explode(F.sequence("i", "until")).alias("i")))
     indexed = closes.join(F.broadcast(numbered), "day").select("symbol", "i", "close")
-    firsts = indexed.groupBy("symbol").agg(F.min("i").alias("first"))
     w_fill = Window.partitionBy("symbol").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (firsts.select("symbol", F.explode(F.sequence("first", F.lit(last_i))).alias("i"))
-              .join(indexed, ["symbol", "i"], "left")
-              .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close")))
-    priced = held.join(filled, ["symbol", "i"], "left")
-    per_day = priced.groupBy("user_id", "i").agg(
-        F.sum(F.col("shares") * F.col("close")).alias("value"),
-        F.count(F.when(F.col("close").isNull(), 1)).alias("unpriced"))
-    starts = dated.groupBy("user_id").agg(F.min("i").alias("first"))
-    grid = starts.select("user_id", F.explode(F.sequence("first", F.lit(last_i))).alias("i"))
-    return (grid.join(per_day, ["user_id", "i"], "left").join(F.broadcast(numbered), "i")
-            .select("user_id", "day", F.coalesce("value", F.lit(0.0)).alias("holdings_value"),
-                    F.coalesce("unpriced", F.lit(0)).alias("unpriced")))
+    symbols = indexed.select("symbol").distinct()
+    carried = (symbols.select("symbol", F.explode(F.sequence(F.lit(0), F.lit(last_i))).alias("i"))
+               .join(indexed, ["symbol", "i"], "left")
+               .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close")))
+    series = (carried.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("i", "close"))).alias("s"))
+              .select("symbol", F.col("s.close").alias("closes")))
+    if symbols.count() * (last_i + 1) <= broadcast_rows:
+        series = F.broadcast(series)
+    length = F.col("until") - F.col("i") + 1
+    window_closes = F.coalesce(F.slice("closes", F.col("i") + 1, length),
+                               F.array_repeat(F.lit(None).cast("double"), length))
+    held = (intervals.where(F.col("shares") != 0).join(series, "symbol", "left")
+            .select("user_id", "i", "shares", F.posexplode(window_closes).alias("k", "close")))
+    priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"),
+                         (F.col("shares") * F.col("close")).alias("value"),
+                         F.when(F.col("close").isNull(), 1).otherwise(0).alias("unpriced"))
+    starts = changes.groupBy("user_id").agg(F.min("i").alias("first"))
+    grid = starts.select("user_id", F.explode(F.sequence("first", F.lit(last_i))).alias("i"),
+                         F.lit(None).cast("double").alias("value"), F.lit(0).alias("unpriced"))
+    per_day = priced.unionByName(grid).groupBy("user_id", "i").agg(
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("holdings_value"),
+        F.sum("unpriced").cast("bigint").alias("unpriced"))
+    return per_day.join(F.broadcast(numbered), "i").select("user_id", "day", "holdings_value", "unpriced")
 
 
 DAILY_PORTFOLIO_VALUE_SQL = r"""

@@ -22,7 +22,7 @@ from sparkfolio.functions import alert_message, move_arrow
 from sparkfolio.operators.relational import first_per_key
 from sparkfolio.operators.text import unescape_html
 from sparkfolio.plans.market import ALERT_THRESHOLD, ARTICLES_PER_ALERT
-from sparkfolio.session import new_output_dir
+from sparkfolio.session import new_output_dir, ship_package
 from sparkfolio.sources.payloads import articles, daily_close_entries, news_responses
 from sparkfolio.sources.tables import read_table
 from sparkfolio.streaming.common import read_batches, run_to_end, stream_table, write_batch
@@ -80,6 +80,7 @@ def _handle(payloads: DataFrame, output: str):
 
 
 def start_stream_price_alerts(payload_stream: DataFrame, payloads: DataFrame, output: str, checkpoint: str):
+    ship_package(payloads.sparkSession)
     entries = daily_close_entries(payload_stream)
     moves = entries.groupBy("symbol").applyInPandasWithState(
         track_closes, MOVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

@@ -27,7 +27,7 @@ from sparkfolio.functions import normalize_symbol, whole_number
 from sparkfolio.operators.sequence import dense_ids
 from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide
 from sparkfolio.plans.brokerage import BUY_LABEL, SELL_LABEL, holdings
-from sparkfolio.session import new_output_dir
+from sparkfolio.session import new_output_dir, ship_package
 from sparkfolio.sources.payloads import quotes
 from sparkfolio.sources.tables import read_table
 from sparkfolio.streaming.common import read_batches, run_to_end, stream_table, write_batch
@@ -138,6 +138,7 @@ def _handle(trades: DataFrame, output: str):
 
 def start_stream_settlement(requests: DataFrame, accounts: DataFrame, trades: DataFrame, payloads: DataFrame,
                             output: str, checkpoint: str):
+    ship_package(payloads.sparkSession)
     priced = priced_request_stream(requests, accounts, trades, payloads)
     decided = priced.groupBy("user_id").applyInPandasWithState(
         settle_user, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
