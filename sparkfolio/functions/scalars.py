@@ -125,3 +125,42 @@ def is_blank(c) -> Column:
 def is_url(c) -> Column:
     """True when the text is an absolute URL with a dotted host (see ``URL_PATTERN``)."""
     return F.coalesce(_col(c).rlike(URL_PATTERN), F.lit(False))
+
+
+def recode(c, mapping: dict[str, str], case_sensitive: bool = False) -> Column:
+    """Replace values found in ``mapping`` (ignoring case and trailing spaces unless asked);
+    other values are unchanged."""
+    c = _col(c)
+    key = F.rtrim(c) if case_sensitive else F.upper(F.rtrim(c))
+    out = None
+    for old, new in mapping.items():
+        probe = old.rstrip(" ") if case_sensitive else old.rstrip(" ").upper()
+        out = (F.when(key == probe, F.lit(new)) if out is None else out.when(key == probe, F.lit(new)))
+    return c if out is None else out.otherwise(c)
+
+
+def first_present(a, b) -> Column:
+    """``a`` when present, else ``b``."""
+    return F.coalesce(_col(a), _col(b))
+
+
+def format_amount(c, prefix: str = "") -> Column:
+    """A number printed with thousands separators and two decimals (rounded half up), after
+    ``prefix``."""
+    return F.concat(F.lit(prefix), F.format_number(F.round(_col(c), 2), 2))
+
+
+def signed_trade(side, shares, price) -> Column:
+    """The effect of a trade: ``struct(shares_delta, cash_delta)``. A buy adds shares and spends
+    shares times price; a sell does the reverse."""
+    side, shares, price = _col(side), _col(shares), _col(price)
+    sign = F.when(side == "buy", F.lit(1)).when(side == "sell", F.lit(-1))
+    return F.struct((sign * shares).alias("shares_delta"),
+                    (-sign * shares.cast("decimal(20,0)") * price).alias("cash_delta"))
+
+
+def move_signal(change, change_pct, threshold: int = 5) -> Column:
+    """``struct(rounded_pct, arrow, fires)`` of a day-over-day move."""
+    rounded = rounded_move(change_pct)
+    return F.struct(rounded.alias("rounded_pct"), move_arrow(change).alias("arrow"),
+                    F.coalesce(F.abs(rounded) > threshold, F.lit(False)).alias("fires"))

@@ -60,3 +60,46 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     ranked = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return ranked.withColumn(rank_col, F.row_number().over(w))
+
+
+def project(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Select and rename: ``{output name: column or expression}``."""
+    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
+
+
+def filter_null(df: DataFrame, column: str, is_null: bool = True) -> DataFrame:
+    """Rows where ``column`` is (or is not) NULL."""
+    return df.where(F.col(column).isNull() if is_null else F.col(column).isNotNull())
+
+
+def filter_keys(df: DataFrame, **values) -> DataFrame:
+    """Rows equal to bound values, such as ``filter_keys(trades, user_id=1)``."""
+    cond = F.lit(True)
+    for name, v in values.items():
+        cond = cond & (F.col(name) == F.lit(v))
+    return df.where(cond)
+
+
+def row_at(df: DataFrame, id_col: str, label, columns: list[str] | None = None) -> DataFrame:
+    """The row (or chosen cells) whose explicit row id equals ``label``."""
+    rows = df.where(F.col(id_col) == F.lit(label))
+    return rows.select(*columns) if columns else rows
+
+
+def sort_rows(df: DataFrame, keys: list, ascending: bool | list[bool] = True) -> DataFrame:
+    """Sort by names or by 1-based column positions; NULLs sort lowest, as in SQL."""
+    names = [df.columns[k - 1] if isinstance(k, int) else k for k in keys]
+    flags = ascending if isinstance(ascending, list) else [ascending] * len(names)
+    return df.orderBy(*[F.col(n).asc_nulls_first() if a else F.col(n).desc_nulls_last()
+                        for n, a in zip(names, flags)])
+
+
+def head_rows(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a take-ordered, no full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def tail_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The last ``n`` rows in ``order``, returned in that same ascending order."""
+    last = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
+    return last.orderBy(*order)

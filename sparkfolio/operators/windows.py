@@ -73,3 +73,19 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], cols: di
         out: F.when(F.col("__first"), F.col(f"__carry.{src}")).otherwise(F.col(f"__lag_{out}"))
         for out, src in cols.items()
     }).drop("__chunk", "__first", "__carry", *[f"__lag_{out}" for out in cols])
+
+
+def dedupe_keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Keep the first row in ``order`` of each group of rows equal in ``keys`` (NULL equal to
+    NULL). Planned as a partial window group limit, so repeats are cut before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+
+
+def period_change(df: DataFrame, keys: list[str], order: str, value: str) -> DataFrame:
+    """Change and percent change of ``value`` from the key's previous row in ``order``."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    prev = F.lag(value).over(w)
+    return (df.withColumn("prev_" + value, prev)
+            .withColumn("change", F.col(value) - F.col("prev_" + value))
+            .withColumn("change_pct", F.try_divide(F.col("change"), F.col("prev_" + value)) * F.lit(100.0)))

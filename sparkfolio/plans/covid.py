@@ -20,7 +20,7 @@ from sparkfolio.functions import percent, whole_number
 from sparkfolio.operators.relational import filter_like, first_per_key
 from sparkfolio.operators.windows import running_sum
 from sparkfolio.session import new_output_dir
-from sparkfolio.sources.sinks import write_snapshot
+from sparkfolio.sources.sinks import stage_table, write_snapshot
 from sparkfolio.sources.tables import read_table
 
 COVERAGE_VIEW = "percent_population_vaccinated"
@@ -97,10 +97,9 @@ FROM r
 
 # --- staged coverage --------------------------------------------------------------------------
 
-STAGING_DDL = """CREATE TABLE {name} (
-  continent STRING, location STRING, date TIMESTAMP_NTZ, population BIGINT,
-  new_vaccinations BIGINT, rolling_num_vac BIGINT
-) USING parquet LOCATION '{path}'"""
+# Declared columns of the staging table.
+STAGING_COLUMNS = ("continent STRING, location STRING, date TIMESTAMP_NTZ, population BIGINT, "
+                   "new_vaccinations BIGINT, rolling_num_vac BIGINT")
 
 
 def vaccination_staging_job(spark: SparkSession, folder: str, table: str = "vaccination_staging",
@@ -110,15 +109,10 @@ def vaccination_staging_job(spark: SparkSession, folder: str, table: str = "vacc
     coverage = vaccination_coverage(read_table(spark, folder, "covid_cases"),
                                     read_table(spark, folder, "covid_vaccinations"))
     staged = coverage.select(
-        "continent", "location",
-        F.col("date").cast("timestamp_ntz").alias("date"),
-        F.col("population").try_cast("bigint").alias("population"),
-        "new_vaccinations", "rolling_num_vac")
-    path = output or new_output_dir(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(STAGING_DDL.format(name=table, path=path))
-    staged.write.insertInto(table)
-    return spark.table(table).withColumn("vac_rate", percent("rolling_num_vac", "population"))
+        "continent", "location", F.col("date").cast("timestamp_ntz"),
+        F.col("population").try_cast("bigint"), "new_vaccinations", "rolling_num_vac")
+    stored = stage_table(staged, table, STAGING_COLUMNS, output or new_output_dir(spark, table))
+    return stored.withColumn("vac_rate", percent("rolling_num_vac", "population"))
 
 
 VACCINATION_STAGING_SQL = r"""

@@ -25,3 +25,22 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return df.sparkSession.read.parquet(path)
+
+
+def stage_table(df: DataFrame, name: str, columns_ddl: str, path: str) -> DataFrame:
+    """Drop the catalog table ``name``, recreate it with the declared columns at ``path`` and fill
+    it from ``df`` by position. Returns the stored table. ``path`` should be new for every run;
+    dropping the table removes only the catalog entry, never data files."""
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{path}'")
+    target = spark.table(name).schema
+    df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)]) \
+        .write.insertInto(name)
+    return spark.table(name)
+
+
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` under ``name`` for SQL in this session and return it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
