@@ -4,8 +4,8 @@ Daily-series responses are read as a stream and flattened to close entries; a pe
 (``applyInPandasWithState``) keeps the last day and close seen, ignores entries for that day or
 older (overlapping fetches repeat them), and emits the move of every newer day against the close
 before it. Moves that pass the threshold get up to three articles of the symbol's latest news
-response and are written to an outbox partitioned by day, each micro-batch replacing its own
-output on a replay.
+response (decoded once, when the stream starts) and are written to an outbox partitioned by
+day, each micro-batch replacing its own output on a replay.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from sparkfolio.functions import alert_message, move_arrow
 from sparkfolio.operators.relational import first_per_key
 from sparkfolio.operators.text import unescape_html
 from sparkfolio.plans.market import ALERT_THRESHOLD, ARTICLES_PER_ALERT
-from sparkfolio.session import new_output_dir, ship_package
+from sparkfolio.session import checkpoint_root, new_output_dir, ship_package
 from sparkfolio.sources.payloads import articles, daily_close_entries, news_responses
 from sparkfolio.sources.tables import read_table
 from sparkfolio.streaming.common import read_batches, run_to_end, stream_table, write_batch
@@ -65,16 +65,23 @@ def track_closes(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
         yield pd.DataFrame(out, columns=[f.name for f in MOVE_SCHEMA.fields])
 
 
-def _handle(payloads: DataFrame, output: str):
+def latest_news(payloads: DataFrame) -> DataFrame:
+    """Up to three decoded articles of each symbol's latest news response, stored once."""
+    checkpoint_root(payloads.sparkSession)
+    news = first_per_key(news_responses(payloads), ["symbol"],
+                         [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
+    arts = articles(news).where(F.col("pos") < ARTICLES_PER_ALERT)
+    return arts.select("symbol", "pos", unescape_html("title").alias("title"),
+                       unescape_html("description").alias("description")).checkpoint()
+
+
+def _handle(news: DataFrame, output: str):
     def handle(moves: DataFrame, batch_id: int) -> None:
         firing = moves.where(F.abs("rounded_pct") > ALERT_THRESHOLD)
-        news = first_per_key(news_responses(payloads), ["symbol"],
-                             [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
-        arts = articles(news).where(F.col("pos") < ARTICLES_PER_ALERT)
-        messages = firing.join(arts, "symbol").select(
+        messages = firing.join(news, "symbol").select(
             "symbol", "day", "pos",
             alert_message("symbol", move_arrow(F.col("close") - F.col("prev_close")), F.abs("rounded_pct"),
-                          unescape_html("title"), unescape_html("description")).alias("message"))
+                          "title", "description").alias("message"))
         write_batch(messages, f"{output}/outbox", batch_id, ["day"])
     return handle
 
@@ -84,7 +91,7 @@ def start_stream_price_alerts(payload_stream: DataFrame, payloads: DataFrame, ou
     entries = daily_close_entries(payload_stream)
     moves = entries.groupBy("symbol").applyInPandasWithState(
         track_closes, MOVE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (moves.writeStream.outputMode("append").foreachBatch(_handle(payloads, output))
+    return (moves.writeStream.outputMode("append").foreachBatch(_handle(latest_news(payloads), output))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -27,7 +27,7 @@ from sparkfolio.functions import normalize_symbol, whole_number
 from sparkfolio.operators.sequence import dense_ids
 from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide
 from sparkfolio.plans.brokerage import BUY_LABEL, SELL_LABEL, holdings
-from sparkfolio.session import new_output_dir, ship_package
+from sparkfolio.session import checkpoint_root, new_output_dir, ship_package
 from sparkfolio.sources.payloads import quotes
 from sparkfolio.sources.tables import read_table
 from sparkfolio.streaming.common import read_batches, run_to_end, stream_table, write_batch
@@ -53,8 +53,13 @@ def quote_intervals(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
                           payloads: DataFrame) -> DataFrame:
-    """Requests with the quote valid at their time, opening cash and opening holding."""
-    bounded, newest = quote_intervals(payloads)
+    """Requests with the quote valid at their time, opening cash and opening holding.
+
+    The static sides (quote intervals, opening holdings) are derived once and checkpointed, so
+    micro-batches join stored tables instead of re-parsing responses and re-summing the ledger.
+    """
+    checkpoint_root(payloads.sparkSession)
+    bounded, newest = (t.checkpoint() for t in quote_intervals(payloads))
     r = requests.select("request_id", "user_id", "ts", "side", normalize_symbol("symbol").alias("symbol"),
                         whole_number("shares").alias("shares"), F.to_date("ts").alias("day"))
     b = bounded.select(*[F.col(c).alias(f"b_{c}") for c in bounded.columns])
@@ -66,7 +71,7 @@ def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: Data
                            F.coalesce("b_price", "n_price").alias("price"),
                            F.coalesce("b_name", "n_name").alias("company_name"))
     cash = accounts.select("user_id", F.col("cash").alias("init_cash"))
-    opening = holdings(trades).withColumnRenamed("shares", "init_position")
+    opening = holdings(trades).withColumnRenamed("shares", "init_position").checkpoint()
     return priced.join(cash, "user_id", "left").join(opening, ["user_id", "symbol"], "left")
 
 
