@@ -26,10 +26,6 @@ from sparkfolio.sources.tables import read_table
 COVERAGE_VIEW = "percent_population_vaccinated"
 
 
-def _month(c: str):
-    return F.trunc(F.col(c), "month")
-
-
 def countries(cases: DataFrame) -> DataFrame:
     """Country rows only: pre-aggregated rows carry a NULL continent."""
     return cases.where(F.col("continent").isNotNull())
@@ -46,16 +42,17 @@ def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame
     """Doses given so far and doses per hundred people, per country and day.
 
     Country rows of the case panel are joined on exact (location, date) to the latest load of
-    the vaccination panel; days without a vaccination row neither appear nor count. The running
-    total is chunked by month so one long series does not sit in a single task.
+    the vaccination panel; days without a vaccination row neither appear nor count. After the
+    join a location has at most one row per calendar day, so its running-total window is bounded
+    by the calendar however large the panel grows; the join is computed once and shuffled once
+    by location for the window.
     """
     v = latest_vaccination_loads(vaccinations.select("location", "date", "new_vaccinations", "loaded_at"))
     c = countries(cases).select("continent", "location", "date", "population")
     joined = (c.join(v, ["location", "date"], "inner")
               .select("continent", "location", "date", "population",
                       whole_number("new_vaccinations").alias("new_vaccinations")))
-    rolled = running_sum(joined, ["location"], "date", "new_vaccinations", "rolling_num_vac",
-                         chunk=_month("date"))
+    rolled = running_sum(joined, ["location"], "date", "new_vaccinations", "rolling_num_vac")
     return rolled.select("continent", "location", "date", "population", "new_vaccinations",
                          "rolling_num_vac",
                          percent("rolling_num_vac", "population").alias("vac_rate"))
@@ -290,12 +287,13 @@ FROM c GROUP BY location
 
 
 def continent_daily_vaccinations(vaccinations: DataFrame) -> DataFrame:
-    """Doses per continent and day from the latest loads, with the continent's running total."""
+    """Doses per continent and day from the latest loads, with the continent's running total
+    (one row per continent and day, so each window is bounded by the calendar)."""
     v = latest_vaccination_loads(vaccinations.select("continent", "location", "date",
                                                      "new_vaccinations", "loaded_at"))
     daily = (v.where(F.col("continent").isNotNull()).groupBy("continent", "date")
              .agg(F.sum(whole_number("new_vaccinations")).alias("doses")))
-    return running_sum(daily, ["continent"], "date", "doses", "cumulative_doses", chunk=_month("date"))
+    return running_sum(daily, ["continent"], "date", "doses", "cumulative_doses")
 
 
 CONTINENT_DAILY_VACCINATIONS_SQL = r"""
