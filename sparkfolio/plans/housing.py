@@ -285,6 +285,35 @@ def approx_price_quantiles_by_city(sales: DataFrame, accuracy: int = 10000) -> D
     return agg.select("city", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"))
 
 
+# Prices at or below this are placeholders rather than sale prices.
+PLACEHOLDER_PRICE = 100.0
+# A price above this multiple of its city's median is flagged as extreme.
+EXTREME_MULTIPLE = 10.0
+
+
+def suspect_sale_prices(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Sales whose price should not enter price statistics, with the reason: ``missing`` (NULL),
+    ``placeholder`` (at most 100, such as 0, 1 or 100), or ``extreme`` (more than ten times the
+    approximate median price of its city, with placeholders left out of the median).
+
+    City medians come from one partial aggregation (a mergeable quantile sketch per city) joined
+    back; adaptive execution broadcasts that table when it is small.
+    """
+    with_city = sales.withColumn("city", _city())
+    real = with_city.where(F.col("sale_price") > PLACEHOLDER_PRICE)
+    medians = real.groupBy("city").agg(F.percentile_approx("sale_price", 0.5, accuracy).alias("city_median"))
+    joined = with_city.join(medians, with_city["city"].eqNullSafe(medians["city"]), "left").drop(medians["city"])
+    reason = (F.when(F.col("sale_price").isNull(), F.lit("missing"))
+              .when(F.col("sale_price") <= PLACEHOLDER_PRICE, F.lit("placeholder"))
+              .when(F.col("sale_price") > F.col("city_median") * EXTREME_MULTIPLE, F.lit("extreme")))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("unique_id", "parcel_id", "city", "sale_date", "sale_price", "city_median", "reason"))
+
+
+def suspect_sale_prices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return suspect_sale_prices(_sales(spark, folder))
+
+
 # --- folder entry points ----------------------------------------------------------------------
 
 def _sales(spark, folder):

@@ -123,3 +123,19 @@ def test_price_quantiles_are_values(spark, odd):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             lo, hi = max(1, int(q * n - 0.01 * n)), min(n, int(q * n + 0.01 * n + 1))
             assert v in vals[lo - 1:hi]
+
+
+def test_suspect_prices(spark):
+    rows = [(1, "P1", "1 A, X", 100000.0), (2, "P2", "2 A, X", 120000.0), (3, "P3", "3 A, X", 0.0),
+            (4, "P4", "4 A, X", None), (5, "P5", "5 A, X", 5000000.0), (6, "P6", None, 1.0), (7, "P7", "7 A, Y", 100.0)]
+    df = spark.createDataFrame(rows, "unique_id long, parcel_id string, property_address string, sale_price double") \
+        .withColumn("sale_date", F.lit(None).cast("timestamp_ntz"))
+    got = {r.unique_id: r.reason for r in housing.suspect_sale_prices(df).collect()}
+    assert got == {3: "placeholder", 4: "missing", 5: "extreme", 6: "placeholder", 7: "placeholder"}
+
+
+def test_suspect_prices_on_table(spark, odd):
+    sales = spark.read.parquet(f"{odd}/housing_sales.parquet")
+    got = housing.suspect_sale_prices(sales)
+    flagged = {r.unique_id for r in got.collect()}
+    assert {r.unique_id for r in sales.where("sale_price IS NULL OR sale_price <= 100").collect()} <= flagged
