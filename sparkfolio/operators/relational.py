@@ -103,3 +103,20 @@ def tail_rows(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The last ``n`` rows in ``order``, returned in that same ascending order."""
     last = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
     return last.orderBy(*order)
+
+
+def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys; NULL keys never match (use :func:`null_safe_join` when they should)."""
+    return left.join(right, keys, how)
+
+
+def lookup_join(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Attach the columns of a one-row-per-key table; rows without a match keep NULLs. Adaptive
+    execution broadcasts ``dim`` when its measured size is small and shuffles it otherwise."""
+    return df.join(dim, key, "left")
+
+
+def split_by_existence(df: DataFrame, dim: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` exists in ``dim`` and rows whose key does not (semi and anti join)."""
+    keys = dim.select(key).distinct()
+    return df.join(keys, key, "left_semi"), df.join(keys, key, "left_anti")

@@ -3,7 +3,7 @@ failures are the non-NULL names in rule order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import is_blank, is_url
@@ -31,3 +31,10 @@ def required_or_url(c, prefix: str = "") -> Column:
     """``required`` when blank, else ``url`` when the text is not an absolute URL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(is_blank(col), F.lit(prefix + "required")).when(~is_url(col), F.lit(prefix + "url"))
+
+
+def validate_rows(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    """Tag each row with the names of the ``(name, failing condition)`` rules it fails, in rule
+    order, and whether it is valid. Split with ``where("valid")`` and ``where("NOT valid")``."""
+    tagged = failures(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
+    return df.withColumn("failures", tagged).withColumn("valid", F.size("failures") == 0)

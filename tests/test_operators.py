@@ -110,3 +110,20 @@ def test_stage_table_replaces(spark, tmp_path):
     first = stage_table(df, "t_stage", "s STRING, x BIGINT", str(tmp_path / "one"))
     again = stage_table(df, "t_stage", "s STRING, x BIGINT", str(tmp_path / "two"))
     assert first.count() == 1 and again.count() == 1 and again.first().x == 1
+
+
+def test_joins_and_rule_validation(spark):
+    from sparkfolio.functions import is_url
+    from sparkfolio.operators.validation import required_or_length, validate_rows
+    left = spark.createDataFrame([(1, "a"), (2, None), (None, "c")], "k long, v string")
+    dim = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k long, w string")
+    assert relational.equi_join(left, dim.distinct(), ["k"]).count() == 2
+    assert relational.lookup_join(left, dim.distinct(), "k").count() == 3
+    known, unknown = relational.split_by_existence(left, dim, "k")
+    assert sorted(r.k for r in known.collect()) == [1, 2] and [r.v for r in unknown.collect()] == ["c"]
+    # Made-up form posts for the test.
+    forms = spark.createDataFrame([("   ", "http://a.org"), ("abcd", "not a url"), ("abcdefghijklmnop", None)],
+                                  "user string, url string")
+    got = validate_rows(forms, [("username", required_or_length("user", 4, 15).isNotNull()),
+                                ("url", ~is_url("url"))]).collect()
+    assert [(r.failures, r.valid) for r in got] == [(["username"], False), (["url"], False), (["username", "url"], False)]
