@@ -19,7 +19,6 @@ from sparkfolio.operators.cleaning import (
     sibling_pairs,
 )
 from sparkfolio.operators.graph import connected_components, star_edges
-from sparkfolio.operators.relational import first_per_key
 from sparkfolio.operators.windows import previous_in_order
 from sparkfolio.session import new_output_dir
 from sparkfolio.sources.sinks import write_snapshot
