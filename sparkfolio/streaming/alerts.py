@@ -4,8 +4,8 @@ Daily-series responses are read as a stream and flattened to close entries; a pe
 (``applyInPandasWithState``) keeps the last day and close seen, ignores entries for that day or
 older (overlapping fetches repeat them), and emits the move of every newer day against the close
 before it. Moves that pass the threshold get up to three articles of the symbol's latest news
-response (decoded once, when the stream starts) and are written to an outbox partitioned by
-day, each micro-batch replacing its own output on a replay.
+response (decoded once, when the stream starts) and are written to an outbox with one folder
+per micro-batch; a replayed batch replaces its own folder.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def _handle(news: DataFrame, output: str):
             "symbol", "day", "pos",
             alert_message("symbol", move_arrow(F.col("close") - F.col("prev_close")), F.abs("rounded_pct"),
                           "title", "description").alias("message"))
-        write_batch(messages, f"{output}/outbox", batch_id, ["day"])
+        write_batch(messages, f"{output}/outbox", batch_id)
     return handle
 
 
