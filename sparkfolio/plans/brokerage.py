@@ -358,14 +358,16 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
                                F.array_repeat(F.lit(None).cast("double"), length))
     held = (intervals.where(F.col("shares") != 0).join(series, "symbol", "left")
             .select("user_id", "i", "shares", F.posexplode(window_closes).alias("k", "close")))
-    priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"),
-                         (F.col("shares") * F.col("close")).alias("value"),
+    # Values are summed exactly in millionths of a currency unit, so the total does not depend
+    # on the order in which partitions add them up.
+    micros = F.col("shares") * F.round(F.col("close") * F.lit(1_000_000.0)).cast("bigint")
+    priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"), micros.alias("value"),
                          F.when(F.col("close").isNull(), 1).otherwise(0).alias("unpriced"))
     starts = changes.groupBy("user_id").agg(F.min("i").alias("first"))
     grid = starts.select("user_id", F.explode(F.sequence("first", F.lit(last_i))).alias("i"),
-                         F.lit(None).cast("double").alias("value"), F.lit(0).alias("unpriced"))
+                         F.lit(None).cast("bigint").alias("value"), F.lit(0).alias("unpriced"))
     per_day = priced.unionByName(grid).groupBy("user_id", "i").agg(
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("holdings_value"),
+        (F.coalesce(F.sum("value"), F.lit(0)) / F.lit(1_000_000.0)).alias("holdings_value"),
         F.sum("unpriced").cast("bigint").alias("unpriced"))
     return per_day.join(F.broadcast(numbered), "i").select("user_id", "day", "holdings_value", "unpriced")
 
@@ -383,7 +385,8 @@ ud AS (
 ), p AS (
   SELECT h.user_id, h.day, h.symbol, h.shares, c.close FROM h ASOF LEFT JOIN c ON h.symbol = c.symbol AND h.day >= c.day
 )
-SELECT ud.user_id, ud.day, coalesce(SUM(p.shares * p.close), 0) AS holdings_value,
+SELECT ud.user_id, ud.day,
+       coalesce(SUM(p.shares * CAST(round(p.close * 1000000) AS BIGINT)), 0) / 1000000.0 AS holdings_value,
        COUNT(p.symbol) FILTER (WHERE p.close IS NULL) AS unpriced
 FROM ud LEFT JOIN p ON p.user_id = ud.user_id AND p.day = ud.day GROUP BY 1, 2
 """
