@@ -348,20 +348,21 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
     symbols = indexed.select("symbol").distinct()
     carried = (symbols.select("symbol", F.explode(F.sequence(F.lit(0), F.lit(last_i))).alias("i"))
                .join(indexed, ["symbol", "i"], "left")
-               .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close")))
+               .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close"))
+               # Closes in millionths of a currency unit: holdings are summed exactly, so totals
+               # do not depend on the order in which partitions add them up.
+               .withColumn("close", F.round(F.col("close") * F.lit(1_000_000.0)).cast("bigint")))
     series = (carried.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("i", "close"))).alias("s"))
               .select("symbol", F.col("s.close").alias("closes")))
     if symbols.count() * (last_i + 1) <= broadcast_rows:
         series = F.broadcast(series)
     length = F.col("until") - F.col("i") + 1
     window_closes = F.coalesce(F.slice("closes", F.col("i") + 1, length),
-                               F.array_repeat(F.lit(None).cast("double"), length))
+                               F.array_repeat(F.lit(None).cast("bigint"), length))
     held = (intervals.where(F.col("shares") != 0).join(series, "symbol", "left")
             .select("user_id", "i", "shares", F.posexplode(window_closes).alias("k", "close")))
-    # Values are summed exactly in millionths of a currency unit, so the total does not depend
-    # on the order in which partitions add them up.
-    micros = F.col("shares") * F.round(F.col("close") * F.lit(1_000_000.0)).cast("bigint")
-    priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"), micros.alias("value"),
+    priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"),
+                         (F.col("shares") * F.col("close")).alias("value"),
                          F.when(F.col("close").isNull(), 1).otherwise(0).alias("unpriced"))
     starts = changes.groupBy("user_id").agg(F.min("i").alias("first"))
     grid = starts.select("user_id", F.explode(F.sequence("first", F.lit(last_i))).alias("i"),
