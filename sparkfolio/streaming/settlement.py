@@ -121,13 +121,15 @@ def settle_user(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
 
 
 def _handle(trades: DataFrame, output: str):
+    ledger_top = trades.agg(F.max("txn_id")).first()[0] or 0
+
     def handle(decisions: DataFrame, batch_id: int) -> None:
         spark = decisions.sparkSession
         write_batch(decisions, f"{output}/decisions", batch_id)
         stored = spark.read.parquet(f"{output}/decisions").where(F.col("batch_id") == batch_id)
         write_batch(stored.where(F.col("status") == "rejected").drop("batch_id"), f"{output}/rejected", batch_id)
         earlier = read_batches(spark, f"{output}/ledger")
-        top = trades.agg(F.max("txn_id")).first()[0] or 0
+        top = ledger_top
         if earlier is not None:
             top = max(top, earlier.where(F.col("batch_id") < batch_id).agg(F.max("txn_id")).first()[0] or 0)
         accepted = stored.where(F.col("status") == "accepted")
