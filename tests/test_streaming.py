@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sparkfolio.plans import blog, brokerage, covid
 from sparkfolio.streaming import alerts, coverage, positions, posts, quarantine, settlement
 from sparkfolio.streaming.common import run_to_end, stream_files
+from tests.conftest import data_dir
 from tests.test_brokerage import WHOLE, _usable_quotes
 
 
@@ -58,9 +59,10 @@ def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-@pytest.fixture(scope="module")
-def read(spark, small):
-    return lambda t: spark.read.parquet(f"{small}/{t}.parquet")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def read(spark, request):
+    folder = data_dir(request.param)
+    return lambda t: spark.read.parquet(f"{folder}/{t}.parquet")
 
 
 def test_positions_equal_batch(spark, read):
