@@ -48,3 +48,20 @@ def test_number_parsing_matches_python(spark, values):
         assert r.w == want, v
         m = DECIMAL.match(v)
         assert r.d == (float(m.group(1)) if m else None), v
+
+
+def test_dense_id_jobs_independent_of_shuffle_partitions(spark, odd):
+    from sparkfolio.plans import accounts, blog
+    read = lambda t: spark.read.parquet(f"{odd}/{t}.parquet")
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            reg = sorted(tuple(r) for r in accounts.register_accounts(read("signups"), read("accounts")).collect())
+            posts = sorted(tuple(r) for r in blog.apply_post_changes(read("post_changes"), read("accounts"),
+                                                                     read("blog_posts")).collect())
+            results.append((reg, posts))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
