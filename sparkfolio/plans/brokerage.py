@@ -327,6 +327,9 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
     if last_i is None:
         return spark.createDataFrame([], "user_id bigint, day date, holdings_value double, unpriced bigint")
     lo = trades.agg(F.min(F.to_date("transaction_date"))).first()[0] or hi
+    # ``numbered`` has one row per calendar day and ``day_map`` one per date from the first trade
+    # to the last close: both are bounded by the calendar span, never by the data, so they are
+    # broadcast to every task below.
     span = spark.range(1).select(F.explode(F.sequence(F.lit(min(lo, hi)), F.lit(hi))).alias("d"))
     w_next = Window.orderBy("d").rowsBetween(0, Window.unboundedFollowing)
     day_map = (span.join(numbered.withColumnRenamed("day", "d"), "d", "left")
