@@ -146,8 +146,10 @@ def test_settlement_hand_case(spark):
     assert got[-1].cash_after == Decimal("800.0000") and got[-1].position_after == 2
 
 
-def test_ledger_ids_dense_and_increasing(spark, small):
-    read = lambda t: spark.read.parquet(f"{small}/{t}.parquet")
+@pytest.mark.parametrize("copy", ["small", "odd"])
+def test_ledger_ids_dense_and_increasing(spark, copy, request):
+    folder = request.getfixturevalue(copy)
+    read = lambda t: spark.read.parquet(f"{folder}/{t}.parquet")
     decisions = brokerage.settle_trades(read("trade_requests"), read("accounts"), read("trades"),
                                         read("api_payloads"))
     rows = brokerage.ledger_rows(decisions, read("trades")).orderBy("txn_id").collect()

@@ -58,8 +58,10 @@ def test_move_rounding_and_threshold(spark):
     assert got[("Z", 2)] == (None, False, "\U0001F4C8")
 
 
-def test_price_alerts_messages(spark, small):
-    payloads = spark.read.parquet(f"{small}/api_payloads.parquet")
+@pytest.mark.parametrize("copy", ["small", "odd"])
+def test_price_alerts_messages(spark, copy, request):
+    folder = request.getfixturevalue(copy)
+    payloads = spark.read.parquet(f"{folder}/api_payloads.parquet")
     alerts = market.price_alerts(payloads).collect()
     changes = market.daily_price_changes(market.daily_closes(payloads)).collect()
     latest = {}
