@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfolio.session import checkpoint_root
+from sparkfolio.session import store
 
 
 def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -18,29 +18,34 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
-    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the same type. Each
-    round moves labels across edges (a partial min-aggregation) and then jumps each label to its
-    own label, which halves long chains. Every round's labels are checkpointed into the shared
-    checkpoint folder, cutting the lineage; the loop ends when a round changes no label.
+    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` of the same type. Every
+    round first ties each vertex's larger neighbours to its smallest neighbour, then ties its
+    smaller neighbours together the same way; long chains shrink by a factor each time, so the
+    number of rounds follows the logarithm of their length and has no cap. The links left at the
+    end join each vertex straight to its component's smallest one. Each round is a stored table
+    in the shared folder, and busy vertices are only ever aggregated or joined, never gathered.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        moved = (both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
-                 .unionByName(labels).groupBy("id").agg(F.min("label").alias("label")))
-        jumped = (moved.alias("m").join(moved.alias("j"), F.col("m.label") == F.col("j.id"), "left")
-                  .select(F.col("m.id").alias("id"),
-                          F.least(F.col("m.label"), F.coalesce(F.col("j.label"), F.col("m.label"))).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    usable = edges.where("src <> dst")
+    links = store(usable.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+                  .distinct(), "links")
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.select(F.col("high").alias("at"), F.col("low").alias("near")).unionAll(
+            links.select(F.col("low").alias("at"), F.col("high").alias("near")))
+        smallest = both.groupBy("at").agg(F.min("near").alias("m")).select("at", F.least("at", "m").alias("low"))
+        larger = (both.where("near > at").join(smallest, "at")
+                  .select(F.col("near").alias("high"), "low").distinct())
+        root = larger.groupBy("high").agg(F.min("low").alias("root"))
+        smaller = larger.join(root, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
+        links = store(smaller.unionAll(root.select("high", F.col("root").alias("low"))).distinct(), "links")
+    ids = vertices.select("id").distinct()
+    return (ids.join(links, ids.id == links.high, "left")
+            .select("id", F.coalesce("low", "id").alias("label")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -59,6 +59,17 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared folder and return the stored rows.
+
+    Later steps then read files every executor can reach instead of recomputing ``df``, also
+    after an executor is lost.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
