@@ -12,10 +12,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.session import new_output_dir, ship_package
+from sparkfolio.session import new_output_dir, ship_package, store
 from sparkfolio.sources.tables import read_table
 
 MIN_REVISIT_BYTES = 100
@@ -44,25 +44,24 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """Write ``page_id``, ``url`` and ``html`` of every row as WARC 1.1 files (gzip) in a new folder.
 
     Of rows with equal payloads of at least 100 bytes, the one with the smallest page id is stored
-    whole and the others revisit it; rows repeating both id and payload revisit the first of them.
-    A null html is an empty payload. A null id counts as the largest, and stays apart from others.
+    whole and the others revisit it. A null html is an empty payload, and a null id counts as the
+    largest. Rows that repeat both id and payload get equal record identifiers: they are one capture.
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.regexp_replace("url", r"\s", "%20").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
     digest, size = F.sha2(F.encode("html", "utf-8"), 256), F.octet_length("html")
     order = F.coalesce("page_id", F.lit((1 << 63) - 1))
-    firsts = (rows.where(size >= MIN_REVISIT_BYTES).groupBy(digest.alias("digest"))
-              .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    copy = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url"))
-    known = (rows.withColumn("digest", digest).withColumn("copy", copy).join(firsts, "digest", "left")
-             .withColumn("revisits", F.col("first").isNotNull() & ((order > F.col("first")) | (F.col("copy") > 1))))
-    capture = _urn("capture", order, F.col("digest"), F.col("copy"))
+    firsts = store(rows.where(size >= MIN_REVISIT_BYTES).groupBy(digest.alias("digest"))
+                   .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-payloads")
+    known = (rows.withColumn("digest", digest).join(firsts, "digest", "left")
+             .withColumn("revisits", F.coalesce(order > F.col("first"), F.lit(False))))
+    capture = _urn("capture", order, F.col("digest"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "),
                     size.cast("string"), F.lit(_LINE * 2))
     uri = F.col("url")
     main = _record(F.when(F.col("revisits"), "revisit").otherwise("response"), capture, {
         "WARC-Target-URI": uri, "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-        "WARC-Refers-To": F.when(F.col("revisits"), _urn("capture", F.col("first"), F.col("digest"), F.lit(1))),
+        "WARC-Refers-To": F.when(F.col("revisits"), _urn("capture", F.col("first"), F.col("digest"))),
         "WARC-Profile": F.when(F.col("revisits"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": F.lit("application/http;msgtype=response")},
         F.concat(http, F.when(F.col("revisits"), "").otherwise(F.col("html"))))
@@ -83,53 +82,52 @@ def parse_records(content: bytes) -> Iterator[dict]:
     a response, or the whole block of other records; a revisit has none, and its size and digest
     are those that its headers give for the payload it stands for.
     """
-    def pieces() -> Iterator[bytes]:
-        if content[:2] != b"\x1f\x8b":
-            yield content
-            return
-        rest = content
-        while rest:
-            unzip = zlib.decompressobj(wbits=31)
-            data = unzip.decompress(rest, 1 << 20)
-            while data or not unzip.eof:
-                yield data
-                if not data and not unzip.unconsumed_tail:
-                    raise ValueError("archive ends inside a compressed member")
-                data = unzip.decompress(unzip.unconsumed_tail, 1 << 20)
-            rest = unzip.unused_data
-
-    source, held = pieces(), bytearray()
-
-    def fill(enough) -> bool:
-        while not enough():
-            more = next(source, None)
-            if more is None:
-                return False
-            held.extend(more)
-        return True
+    source, held, at = _unpacked(content), b"", 0
+
+    def reach(end: int) -> bool:
+        """Read on until ``held`` has ``end`` bytes after ``at``."""
+        nonlocal held, at
+        parts, size = [held[at:]], len(held) - at
+        while size < end and (more := next(source, None)) is not None:
+            parts.append(more)
+            size += len(more)
+        if len(parts) > 1:
+            held, at = b"".join(parts), 0
+        return size >= end
 
     while True:
-        while held[:2] == b"\r\n":
-            del held[:2]
-        if not fill(lambda: len(held) > 4 and b"\r\n\r\n" in held[2:]):
-            if held.strip():
-                raise ValueError("archive ends inside a record header")
+        while reach(2) and held[at:at + 2] == b"\r\n":
+            at += 2
+        if not reach(1):
             return
-        while held[:2] == b"\r\n":
-            del held[:2]
-        if not fill(lambda: b"\r\n\r\n" in held):
-            return
-        end = held.index(b"\r\n\r\n")
+        while (end := held.find(b"\r\n\r\n", at)) < 0:
+            if not reach(len(held) - at + 1):
+                raise ValueError("archive ends inside a record header")
         fields: dict[str, list[str]] = {}
-        for line in held[:end].decode("utf-8", "replace").split("\r\n")[1:]:
+        for line in held[at:end].decode("utf-8", "replace").split("\r\n")[1:]:
             name, _, value = line.partition(":")
             fields.setdefault(name.strip().lower(), []).append(value.strip())
-        size = int(fields["content-length"][0])
-        if not fill(lambda: len(held) >= end + 4 + size):
+        head, size = end + 4 - at, int(fields["content-length"][0])
+        if not reach(head + size):
             raise ValueError("archive ends inside a record")
-        block = bytes(held[end + 4:end + 4 + size])
-        del held[:end + 4 + size]
-        yield _parsed(fields, block)
+        yield _parsed(fields, held[at + head:at + head + size])
+        at += head + size
+
+
+def _unpacked(content: bytes, step: int = 1 << 18) -> Iterator[bytes]:
+    if content[:2] != b"\x1f\x8b":
+        yield content
+        return
+    unzip = zlib.decompressobj(wbits=31)
+    for i in range(0, len(content), step):
+        rest = content[i:i + step]
+        while rest:
+            if unzip.eof:
+                unzip = zlib.decompressobj(wbits=31)
+            yield unzip.decompress(rest)
+            rest = unzip.unused_data
+    if not unzip.eof:
+        raise ValueError("archive ends inside a compressed member")
 
 
 def _parsed(fields: dict[str, list[str]], block: bytes) -> dict:
@@ -175,18 +173,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response or revisit record. Requests and metadata belong to it if either side
     names the other in its concurrent-to identifiers; a metadata record may also name the request.
     Records linked to no capture are left out; a capture without request or metadata has an empty
-    array there.
+    array there, and records with equal identifiers count once.
     """
-    main = records.where("type in ('response', 'revisit')")
-    links = records.select("record_id", "type", F.explode("concurrent_to").alias("other"))
+    main = records.where("type in ('response', 'revisit')").dropDuplicates(["record_id"])
+    links = store(records.select("record_id", "type", F.explode("concurrent_to").alias("other")).distinct(), "record-links")
     to_main = links.where("type in ('request', 'metadata')").select("record_id", F.col("other").alias("capture_id"))
     from_main = links.where("type in ('response', 'revisit')").select(F.col("other").alias("record_id"),
                                                                      F.col("record_id").alias("capture_id"))
     direct = to_main.unionAll(from_main)
     via = (to_main.withColumnRenamed("capture_id", "middle")
            .join(direct.select(F.col("record_id").alias("middle"), "capture_id"), "middle").select("record_id", "capture_id"))
-    side = (records.where("type in ('request', 'metadata')").select("record_id", F.struct("record_id", "type", "target_uri", "payload").alias("r"))
-            .join(direct.unionAll(via).distinct(), "record_id").groupBy("capture_id").agg(F.collect_list("r").alias("all")))
+    side = (records.where("type in ('request', 'metadata')")
+            .select("record_id", F.struct("record_id", "type", "target_uri", "payload").alias("r"))
+            .join(direct.unionAll(via).distinct(), "record_id").groupBy("capture_id").agg(F.collect_set("r").alias("all")))
     rest = F.coalesce("all", F.array().cast("array<struct<record_id:string,type:string,target_uri:string,payload:binary>>"))
     return (main.select(F.col("record_id").alias("capture_id"),
                         F.struct("type", "target_uri", "refers_to", "payload", "payload_bytes", "payload_digest").alias("response"))
@@ -209,10 +208,10 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = new_output_dir(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    captures = assemble_captures(read_records(spark, path)).select(
+    captures = store(assemble_captures(read_records(spark, path)).select(
         "capture_id", page_of(F.col("metadata")).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        F.col("response.refers_to").alias("refers_to_id"))
+        F.col("response.refers_to").alias("refers_to_id")), "captures")
     responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to_id"),
                                                                   F.col("page_id").alias("refers_to"))
     return captures.join(responses, "refers_to_id", "left").select(
