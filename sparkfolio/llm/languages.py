@@ -98,13 +98,15 @@ def train_identifier(labelled: DataFrame, per_language: int = 400,
     """Learn from ``text`` and ``lang``; returns a function from a text array to names and scores.
 
     Rows without a text, a language or a letter teach nothing. The fit uses at most
-    ``per_language`` whole texts of each language, those whose text hashes lowest. Without any,
+    ``per_language`` different whole texts of each language, those whose text hashes lowest. Without any,
     every text is undetermined.
     """
     ship_package(labelled.sparkSession)
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = (labelled.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
-              .withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language))
+    usable = labelled.select("text", "lang", F.xxhash64("text").alias("turn")).where("lang is not null and text rlike '\\\\p{L}'")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))
+    last = (usable.select("lang", "turn").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+            .groupBy("lang").agg(F.max("turn").alias("last")))
+    chosen = usable.join(last, "lang").where("turn <= last").select("text", "lang").distinct()
 
     def features(batches):
         for batch in batches:
@@ -112,7 +114,7 @@ def train_identifier(labelled: DataFrame, per_language: int = 400,
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in x], pa.binary())],
                                              names=["lang", "features"])
 
-    rows = chosen.select("text", "lang").mapInArrow(features, "lang string, features binary").toArrow()
+    rows = chosen.mapInArrow(features, "lang string, features binary").toArrow()
     if not rows.num_rows:
         return lambda texts: (np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts)))
     x = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype=np.float32).reshape(rows.num_rows, -1)
