@@ -173,9 +173,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response or revisit record. Requests and metadata belong to it if either side
     names the other in its concurrent-to identifiers; a metadata record may also name the request.
     Records linked to no capture are left out; a capture without request or metadata has an empty
-    array there, and records with equal identifiers count once.
+    array there.
     """
-    main = records.where("type in ('response', 'revisit')").dropDuplicates(["record_id"])
+    main = records.where("type in ('response', 'revisit')")
     links = store(records.select("record_id", "type", F.explode("concurrent_to").alias("other")).distinct(), "record-links")
     to_main = links.where("type in ('request', 'metadata')").select("record_id", F.col("other").alias("capture_id"))
     from_main = links.where("type in ('response', 'revisit')").select(F.col("other").alias("record_id"),
@@ -208,10 +208,11 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = new_output_dir(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    captures = store(assemble_captures(read_records(spark, path)).select(
+    records = store(read_records(spark, path), "records")
+    captures = store(assemble_captures(records).select(
         "capture_id", page_of(F.col("metadata")).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
-        F.col("response.refers_to").alias("refers_to_id")), "captures")
+        F.col("response.refers_to").alias("refers_to_id")).distinct(), "captures")
     responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to_id"),
                                                                   F.col("page_id").alias("refers_to"))
     return captures.join(responses, "refers_to_id", "left").select(
