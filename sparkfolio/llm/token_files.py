@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -51,27 +52,31 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` definition whose tokens never span ASCII white space.
+    """Encodes texts with a lower-casing, byte-level ``tokenizers`` definition that splits letters
+    from other signs and drops white space.
 
-    Such a text encodes to the joined ids of its words, so each distinct word is encoded once and
+    A text then encodes to the joined ids of its words, so each distinct word is encoded once and
     remembered, up to ``memory`` words; the memory only saves time.
     """
 
-    def __init__(self, definition: str, memory: int = 800_000):
-        from tokenizers import Tokenizer
+    def __init__(self, definition: str, memory: int = 500_000):
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.memory, self.known = Tokenizer.from_str(definition), memory, {}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.shown = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x180))}
 
     def word(self, word: bytes) -> bytes:
-        """Ids of one word; a plain lower-case one needs neither normalizing nor splitting."""
+        """Ids of one word; one of Latin letters alone goes straight to the model."""
         stem = word.rstrip(b".,!?;:")
         if stem != word and stem[-1:].isalpha():
             tail = word[len(stem):]
             return (self.known.get(stem) or self.word(stem)) + (self.known.get(tail) or self.word(tail))
-        if word.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().decode())]
+        text = word.decode()
+        if text.isalpha() and max(text) < "\u0130":
+            ids = [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.shown))]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """All ids of a text as little-endian 32-bit integers."""
@@ -105,8 +110,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
     def run(batches):
         encoder = word_encoder(definition)
         for batch in batches:
-            ids = [encoder.encode(x.as_buffer().to_pybytes()) + end for x in as_array(batch.column("text")).cast(pa.large_binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            texts = as_array(batch.column("text")).cast(pa.large_binary())
+            for at in range(0, len(texts), 500):
+                ids = [encoder.encode(x.as_buffer().to_pybytes()) + end for x in texts[at:at + 500]]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[at:at + 500], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, ids binary")
 
