@@ -22,10 +22,9 @@ from sparkfolio.operators.graph import connected_components
 from sparkfolio.session import ship_package, store
 from sparkfolio.sources.tables import read_table
 
-ANCHORS = 3
 GROUP = 64
 _RARITY_BITS = 18
-_SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], dtype=np.uint64)
+_SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], dtype=np.uint64)
 
 
 def shingle_sets(data: np.ndarray, rows: np.ndarray, words: int) -> list[np.ndarray]:
@@ -68,11 +67,11 @@ def shingle_rarity(texts: DataFrame, words: int) -> np.ndarray:
     return out
 
 
-def shingled(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n`` (exact set size), ``key`` (equal for equal sets), ``anchors`` and ``tokens``.
+def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n`` (exact set size), ``key`` (equal for equal sets), ``anchors`` and ``prefix``.
 
-    ``tokens`` are the shingles as 32-bit hashes, rarest first; in a pair of documents two different
-    shingles meet in one with a chance of about a millionth for each hundred shingles.
+    ``prefix`` holds the document's rarest shingles, just so many that two documents at the
+    threshold must share one.
     """
     rarity = shingle_rarity(docs, words)
 
@@ -80,31 +79,56 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             for a, b, data, rows in text_slices(batch.column("text")):
                 sets = shingle_sets(data, rows, words)
-                keys, anchors, tokens = [], [], []
+                prefixes = []
                 for own in sets:
+                    size = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
                     order = np.lexsort((own, rarity[(own >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)]))
-                    tokens.append((own[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                    keys.append(int.from_bytes(hashlib.md5(own.tobytes()).digest()[:8], "little", signed=True))
-                    anchors.append([int(mix(own ^ salt).min().view(np.int64)) for salt in _SALTS] if len(own) else [])
-                sizes = np.array([len(s) for s in sets])
+                    prefixes.append(_short(own[order[:size]]))
+                anchors = [[int(mix(own ^ salt).min().view(np.int64)) for salt in _SALTS] if len(own) else [] for own in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()),
-                     pa.array(anchors, pa.list_(pa.int64())),
-                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                              pa.array(np.concatenate(tokens)))],
-                    names=["doc_id", "n", "key", "anchors", "tokens"])
+                    [batch.column("doc_id")[a:b], pa.array([len(s) for s in sets], pa.int32()), pa.array(map(_key, sets), pa.int64()),
+                     pa.array(anchors, pa.list_(pa.int64())), _lists(prefixes)],
+                    names=["doc_id", "n", "key", "anchors", "prefix"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, tokens array<int>")
+        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, prefix array<int>")
+
+
+def document_tokens(docs: DataFrame, words: int) -> DataFrame:
+    """``key``, ``n`` and ``tokens``: all shingles of each text as 32-bit hashes.
+
+    In a pair of documents two different shingles look equal with a chance of about a millionth
+    for each hundred shingles.
+    """
+    def run(batches):
+        for batch in batches:
+            for _a, _b, data, rows in text_slices(batch.column("text")):
+                sets = shingle_sets(data, rows, words)
+                yield pa.RecordBatch.from_arrays([pa.array(map(_key, sets), pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
+                                                  _lists([_short(s) for s in sets])], names=["key", "n", "tokens"])
+
+    return docs.select("text").mapInArrow(run, "key bigint, n int, tokens array<int>")
+
+
+def _key(own: np.ndarray) -> int:
+    return int.from_bytes(hashlib.md5(own.tobytes()).digest()[:8], "little", signed=True)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
 
 
 def _similar(percent: int, n_a: Column, n_b: Column, both: Column) -> Column:
     return 100 * both >= percent * (n_a + n_b - both)
 
 
-def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
+def _leader_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``src`` and ``dst`` keys tied inside groups with an equal anchor."""
-    members = sets.select("key", F.posexplode("anchors").alias("anchor", "value"))
+    members = anchors.select("key", F.posexplode("anchors").alias("anchor", "value")).distinct()
     groups = (members.groupBy("anchor", "value").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("hub"))
               .where("size > 1").withColumn("parts", F.ceil(F.col("size") / (4 * GROUP)).cast("int")))
     part = F.pmod(F.hash("key"), F.col("parts"))
@@ -134,12 +158,12 @@ def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
         tie, "src bigint, dst bigint")
 
 
-def _crossing_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups: ``groups`` gives each ``key`` its ``group``."""
-    prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    rare = (sets.select("key", "n", F.explode(prefix).alias("token")).join(groups, "key"))
+def _crossing_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups: ``entries`` has the rare shingles that several keys share,
+    and ``groups`` gives each ``key`` its ``group``."""
+    rare = entries.join(sets.select("key", "n").join(groups, "key"), "key")
     shared = rare.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    entries = store(rare.join(shared.select("token"), "token"), "shared-shingles")
+    entries = store(rare.join(shared.select("token"), "token"), "crossing-shingles")
     part = F.pmod(F.hash("key"), F.lit(1 << 20))
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("parts"))
     chunks = store(groups.join(sizes, "group").select("key", "group", F.pmod(part, F.col("parts")).alias("part")), "token-groups")
@@ -170,26 +194,34 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Documents link if the Jaccard similarity of their sets of ``words``-word shingles is at least
     ``percent`` in a hundred; ``component_id`` is the smallest id reachable by links. A text of
     fewer words has one shingle, all its words; a null text or one without words has none and
-    links with nothing. Rows with a null id count for links but give their group no name.
+    links with nothing, nor does a row with a null id.
     """
     ship_package(docs.sparkSession)
-    every = store(shingled(docs, words), "shingles")
-    firsts = every.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    sets = store(every.where("n > 0").join(firsts.withColumnRenamed("doc_id", "first"), "key")
-                 .where(F.col("doc_id").eqNullSafe(F.col("first"))).select("key", "doc_id", "n", "anchors", "tokens")
-                 .dropDuplicates(["key"]), "distinct-sets")
-    near = store(_leader_links(sets, percent), "leader-links")
-    vertices = sets.select(F.col("key").alias("id"))
-    groups = store(connected_components(vertices, near).select(F.col("id").alias("key"), F.col("label").alias("group")), "groups")
-    crossing = store(_crossing_links(sets, groups, percent), "crossing-links")
+    usable = docs.select("doc_id", "text")
+    every = store(document_sketches(usable, words, percent), "sketches")
+    full = every.where("n > 0 and doc_id is not null")
+    firsts = store(full.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    chosen = full.join(firsts, ["key", "doc_id"]).select("key", "doc_id", "anchors", "prefix")
+    tokens = chosen.select("key", F.explode("prefix").alias("token"))
+    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token")
+    entries = store(tokens.join(common, "token").distinct(), "shared-shingles")
+    wanted = store(entries.select("key").distinct().join(firsts, "key"), "candidates")
+    sets = store(document_tokens(usable.join(wanted.select("doc_id"), "doc_id", "left_semi"), words)
+                 .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-sets")
+    anchors = chosen.select("key", "anchors").join(wanted.select("key"), "key", "left_semi")
+    near = store(_leader_links(anchors, sets, percent), "leader-links")
+    groups = store(connected_components(sets.select(F.col("key").alias("id")), near)
+                   .select(F.col("id").alias("key"), F.col("label").alias("group")), "groups")
+    crossing = store(_crossing_links(entries, sets, groups, percent), "crossing-links")
     ties = (crossing.join(groups.select(F.col("key").alias("src"), F.col("group").alias("a")), "src")
             .join(groups.select(F.col("key").alias("dst"), F.col("group").alias("b")), "dst"))
     merged = connected_components(groups.select(F.col("group").alias("id")), ties.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     named = groups.join(merged, groups["group"] == merged["id"]).select("key", F.col("label").alias("whole")).join(firsts, "key")
-    names = named.groupBy("whole").agg(F.min("doc_id").alias("component_id"))
-    of_key = named.select("key", "whole").join(names, "whole").select("key", "component_id")
-    linked = every.where("n > 0").select("doc_id", "n", "key").join(of_key, "key").select("doc_id", "n", "component_id")
-    alone = every.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    names = named.groupBy("whole").agg(F.min("doc_id").alias("name"))
+    of_key = firsts.join(named.select("key", "whole").join(names, "whole").select("key", "name"), "key", "left") \
+        .select("key", F.coalesce("name", "doc_id").alias("component_id"))
+    linked = full.select("doc_id", "n", "key").join(of_key, "key").select("doc_id", "n", "component_id")
+    alone = every.where("n = 0 or doc_id is null").select("doc_id", "n", F.col("doc_id").alias("component_id"))
     return linked.unionAll(alone).select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), "component_id")
 
 
