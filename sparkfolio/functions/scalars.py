@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A plain decimal number: optional sign, digits with an optional fraction, white space around.
 DECIMAL_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+))\s*$"
+# A JSON number as printed by a JSON reader, with an exponent if it is very large or small.
+JSON_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # A URL: letters, '://', dot-separated host labels ending in a label of letters, optional port
 # and path. Case is ignored.
 URL_PATTERN = r"(?i)^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/\S*)?$"
@@ -37,6 +39,11 @@ def decimal_number(c, dtype: str = "double") -> Column:
     return F.regexp_extract(_col(c), DECIMAL_NUMBER_PATTERN, 1).try_cast(dtype)
 
 
+def json_number(c, dtype: str = "double") -> Column:
+    """A JSON number's text as type ``dtype``, exponents included; other text is NULL."""
+    return F.regexp_extract(_col(c), JSON_NUMBER_PATTERN, 1).try_cast(dtype)
+
+
 def percent(num, den) -> Column:
     """``num / den * 100`` in true division; NULL when an operand is NULL or ``den`` is 0."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double")) * F.lit(100.0)

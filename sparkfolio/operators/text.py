@@ -54,7 +54,7 @@ class _Cleaner(HTMLParser):
             value = "" if value is None else value
             if name in URL_ATTRIBUTES and not _safe_url(value):
                 continue
-            parts.append(f' {name}="{html.escape(html.unescape(value), quote=True)}"')
+            parts.append(f' {name}="{html.escape(value, quote=True)}"')
         return "".join(parts)
 
     def handle_starttag(self, tag, attrs):

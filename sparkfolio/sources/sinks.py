@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -24,16 +26,16 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage_table(df: DataFrame, name: str, columns_ddl: str, path: str) -> DataFrame:
     """Drop the catalog table ``name``, recreate it with the declared columns at ``path`` and fill
-    it from ``df`` by position. Returns the stored table. ``path`` should be new for every run;
-    dropping the table removes only the catalog entry, never data files."""
+    it from ``df`` by position. Returns the stored table. Every run fills a new folder below ``path``,
+    so a rerun replaces the table's rows; older folders stay as they are."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {name} ({columns_ddl}) USING parquet LOCATION '{path}/run-{uuid.uuid4().hex[:12]}'")
     target = spark.table(name).schema
     df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)]) \
         .write.insertInto(name)

@@ -18,8 +18,13 @@ from sparkfolio.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``folder`` as a file stream (new files are picked up as they land)."""
+    """The table ``name`` of ``folder`` as a file stream (new files are picked up as they land).
+
+    The table may be one file or, as Spark writes it, a folder of part files.
+    """
     schema = spark.read.parquet(table_path(folder, name)).schema
+    if is_folder(spark, table_path(folder, name)):
+        return stream_files(spark, table_path(folder, name), schema, max_files_per_trigger=max_files_per_trigger)
     return stream_files(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
 
 
@@ -39,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under ``batch_id=<id>``; a replay of the batch replaces it."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")

@@ -25,8 +25,8 @@ def _handle(output: str):
         spark = batch.sparkSession
         tagged = request_failures(batch).withColumn("bucket", F.floor(F.col("request_id") / BUCKET_WIDTH))
         if path_exists(spark, output):
-            touched = [r.bucket for r in tagged.select("bucket").distinct().collect()]
-            seen = spark.read.parquet(output).where(F.col("bucket").isin(touched)).select("request_id")
+            seen = (spark.read.schema(tagged.schema).parquet(output)
+                    .join(tagged.select("bucket").distinct(), "bucket", "left_semi").select("request_id"))
             tagged = tagged.join(seen, "request_id", "left_anti")
         tagged.write.mode("append").partitionBy("valid", "bucket").parquet(output)
     return handle
