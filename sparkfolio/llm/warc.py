@@ -208,7 +208,8 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = new_output_dir(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    records = store(read_records(spark, path), "records")
+    small = F.when(F.col("type") == "metadata", F.col("payload"))
+    records = store(read_records(spark, path).withColumn("payload", small), "records")
     captures = store(assemble_captures(records).select(
         "capture_id", page_of(F.col("metadata")).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
