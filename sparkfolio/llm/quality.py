@@ -167,17 +167,20 @@ def train_quality(labelled: DataFrame, sample: int = 3000) -> Callable:
     return lambda some: 1 / (1 + np.exp(-slope * good_share(some, weights, change) - offset))
 
 
-def document_quality_job(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+def document_quality_job(spark: SparkSession, folder: str, threshold: float = 0.3, sample: int = 3000) -> DataFrame:
     """Quality of every document, learned from ``labels`` of the four fifths not held out.
 
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better; empty and null texts
-    too) and ``predicted`` (1 from ``threshold`` on). A null id is not held out.
+    too) and ``predicted`` (1 from ``threshold`` on). A null id is not held out. Of each class, the
+    ``sample`` labelled ids that hash lowest are picked before any text is read.
     """
     ship_package(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    score = train_quality(docs.where(~held_out).join(labels, "doc_id"))
+    zero, one = (labels.where(~held_out & (F.col("quality") == k)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+                 for k in (0, 1))
+    score = train_quality(docs.join(F.broadcast(zero.unionAll(one)), "doc_id"), sample)
     scored = docs.withColumn("score", F.arrow_udf(lambda texts: pa.array(score(texts), pa.float64()), "double")("text"))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
