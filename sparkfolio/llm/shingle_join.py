@@ -4,7 +4,8 @@ Documents with the same shingles are merged first. Similar ones then meet in gro
 smallest hash, where each is tied to the first matching leader. What is tied so far becomes a
 group with the union of its shingles; a document outside is laid against that union, and only if
 enough of its shingles occur there are the group's members opened and compared. A pair at the
-threshold must share one of each side's rarest shingles, so only groups holding one are looked at.
+threshold must share several of each side's rarest shingles, so only groups holding as many are
+looked at.
 No link between different groups is missed, and none inside a group needs to be listed.
 """
 
@@ -23,6 +24,8 @@ from sparkfolio.session import ship_package, store
 from sparkfolio.sources.tables import read_table
 
 GROUP = 64
+#: Rare shingles that two similar documents must share, unless they are too short for so many.
+SHARED = 8
 _RARITY_BITS = 18
 _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], dtype=np.uint64)
 
@@ -71,7 +74,7 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``n`` (exact set size), ``key`` (equal for equal sets), ``anchors`` and ``prefix``.
 
     ``prefix`` holds the document's rarest shingles, just so many that two documents at the
-    threshold must share one.
+    threshold must share ``SHARED`` of them, or what ``_least_shared`` gives for short ones.
     """
     rarity = shingle_rarity(docs, words)
 
@@ -81,9 +84,10 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sets = shingle_sets(data, rows, words)
                 prefixes = []
                 for own in sets:
-                    size = len(own) - -(-len(own) * percent // 100) + 1 if len(own) else 0
+                    alike = -(-len(own) * percent // 100)
+                    size = len(own) - alike + min(SHARED, alike)
                     order = np.lexsort((own, rarity[(own >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)]))
-                    prefixes.append(_short(own[order[:size]]))
+                    prefixes.append(own[order[:size]].view(np.int64))
                 anchors = [[int(mix(own ^ salt).min().view(np.int64)) for salt in _SALTS] if len(own) else [] for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[a:b], pa.array([len(s) for s in sets], pa.int32()), pa.array(map(_key, sets), pa.int64()),
@@ -91,7 +95,7 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     names=["doc_id", "n", "key", "anchors", "prefix"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, prefix array<int>")
+        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, prefix array<bigint>")
 
 
 def document_tokens(docs: DataFrame, words: int) -> DataFrame:
@@ -122,6 +126,14 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
 
 
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many ``prefix`` shingles a document of ``n`` shingles shares with any similar one, at least.
+
+    The smallest similar document has ``percent`` of ``n`` shingles, and of these ``percent`` match.
+    """
+    return F.least(F.lit(SHARED), F.ceil(F.ceil(n * percent / 100) * percent / 100))
+
+
 def _similar(percent: int, n_a: Column, n_b: Column, both: Column) -> Column:
     return 100 * both >= percent * (n_a + n_b - both)
 
@@ -172,7 +184,8 @@ def _crossing_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, perc
     candidates = (entries.select("token", "key", "n", F.col("group").alias("own")).join(matrix, "token")
                   .where((F.col("own") > F.col("group")) & (100 * F.col("n") >= percent * F.col("least"))
                          & (100 * F.col("most") >= percent * F.col("n")))
-                  .select("key", "group", "part").distinct())
+                  .groupBy("key", "n", "group", "part").agg(F.count(F.lit(1)).alias("shared"))
+                  .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "group", "part"))
     candidates = store(candidates, "group-candidates")
     wanted = candidates.select("group", "part").distinct()
     unions = (chunks.join(wanted, ["group", "part"]).join(sets.select("key", "tokens"), "key")
@@ -200,12 +213,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     usable = docs.select("doc_id", "text")
     every = store(document_sketches(usable, words, percent), "sketches")
     full = every.where("n > 0 and doc_id is not null")
-    firsts = store(full.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
-    chosen = full.join(firsts, ["key", "doc_id"]).select("key", "doc_id", "anchors", "prefix")
+    firsts = store(full.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")), "distinct-sets")
+    chosen = full.join(firsts.select("key", "doc_id"), ["key", "doc_id"]).select("key", "doc_id", "anchors", "prefix")
     tokens = chosen.select("key", F.explode("prefix").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token")
-    entries = store(tokens.join(common, "token").distinct(), "shared-shingles")
-    wanted = store(entries.select("key").distinct().join(firsts, "key"), "candidates")
+    shared = store(tokens.join(common, "token").distinct(), "shared-shingles")
+    wanted = store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("shared")).join(firsts, "key")
+                   .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "doc_id"), "candidates")
+    entries = shared.join(wanted.select("key"), "key", "left_semi")
     sets = store(document_tokens(usable.join(wanted.select("doc_id"), "doc_id", "left_semi"), words)
                  .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-sets")
     anchors = chosen.select("key", "anchors").join(wanted.select("key"), "key", "left_semi")
@@ -216,7 +231,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     ties = (crossing.join(groups.select(F.col("key").alias("src"), F.col("group").alias("a")), "src")
             .join(groups.select(F.col("key").alias("dst"), F.col("group").alias("b")), "dst"))
     merged = connected_components(groups.select(F.col("group").alias("id")), ties.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    named = groups.join(merged, groups["group"] == merged["id"]).select("key", F.col("label").alias("whole")).join(firsts, "key")
+    named = (groups.join(merged, groups["group"] == merged["id"]).select("key", F.col("label").alias("whole"))
+             .join(firsts.select("key", "doc_id"), "key"))
     names = named.groupBy("whole").agg(F.min("doc_id").alias("name"))
     of_key = firsts.join(named.select("key", "whole").join(names, "whole").select("key", "name"), "key", "left") \
         .select("key", F.coalesce("name", "doc_id").alias("component_id"))
