@@ -51,6 +51,10 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+#: Signs that may end a word without being part of a special token or a contraction.
+CLOSING = b".,!?;:%$*#&()-+=/@~^_"
+
+
 class WordEncoder:
     """Encodes texts with a lower-casing, byte-level ``tokenizers`` definition that splits letters
     from other signs and drops white space.
@@ -59,21 +63,26 @@ class WordEncoder:
     remembered, up to ``memory`` words; the memory only saves time.
     """
 
-    def __init__(self, definition: str, memory: int = 500_000):
+    def __init__(self, definition: str, memory: int = 200_000):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer, self.memory, self.known = Tokenizer.from_str(definition), memory, {}
+        self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.shown = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x180))}
 
     def word(self, word: bytes) -> bytes:
         """Ids of one word; one of Latin letters alone goes straight to the model."""
-        stem = word.rstrip(b".,!?;:")
+        stem = word.rstrip(CLOSING)
         if stem != word and stem[-1:].isalpha():
-            tail = word[len(stem):]
-            return (self.known.get(stem) or self.word(stem)) + (self.known.get(tail) or self.word(tail))
+            for part in (stem, word[len(stem):]):
+                if part not in self.known:
+                    self.known[part] = self.word(part)
+            return self.known[stem] + self.known[word[len(stem):]]
+        if word.isalpha():
+            return array("I", [t.id for t in self.model.tokenize(word.lower().decode())]).tobytes()
         text = word.decode()
         if text.isalpha() and max(text) < "\u0130":
-            ids = [t.id for t in self.tokenizer.model.tokenize(text.lower().translate(self.shown))]
+            ids = [t.id for t in self.model.tokenize(text.lower().translate(self.shown))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array("I", ids).tobytes()
@@ -126,8 +135,8 @@ def id_ranks(encoded: DataFrame) -> DataFrame:
     def count(batches):
         seen = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+            for at in range(0, batch.num_rows, 500):
+                more = np.bincount(np.frombuffer(b"".join(batch.column("ids")[at:at + 500].to_pylist()), dtype="<u4"))
                 if len(more) > len(seen):
                     seen = np.concatenate([seen, np.zeros(len(more) - len(seen), dtype=np.int64)])
                 seen[:len(more)] += more
