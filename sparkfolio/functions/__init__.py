@@ -12,6 +12,8 @@ from sparkfolio.functions.scalars import (
     decimal_number,
     dollars,
     is_blank,
+    is_email,
+    is_json,
     is_url,
     move_arrow,
     normalize_symbol,
@@ -26,7 +28,7 @@ from sparkfolio.functions.scalars import (
 )
 
 __all__ = [
-    "alert_message", "date_label", "date_only", "decimal_number", "dollars", "is_blank", "is_url",
+    "alert_message", "date_label", "date_only", "decimal_number", "dollars", "is_blank", "is_email", "is_json", "is_url",
     "move_arrow", "normalize_symbol", "parse_date_label", "parse_timestamp", "part_from_right",
     "percent", "recode_yes_no", "rounded_move", "split_first", "whole_number", "first_present",
     "format_amount", "move_signal", "recode", "signed_trade",

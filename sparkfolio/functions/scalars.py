@@ -18,6 +18,9 @@ JSON_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+
 # A URL: letters, '://', dot-separated host labels ending in a label of letters, optional port
 # and path. Case is ignored.
 URL_PATTERN = r"(?i)^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/\S*)?$"
+# An email address: the part before '@', and one label of its host.
+EMAIL_NAME_PATTERN = r"^[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+\z"
+HOST_LABEL_PATTERN = r"^[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\z"
 # Label format of post dates, such as '05 March, 2023'.
 DATE_LABEL_FORMAT = "dd MMMM, yyyy"
 # Arrows of an upward and a downward move in alert messages.
@@ -134,6 +137,26 @@ def is_url(c) -> Column:
     return F.coalesce(_col(c).rlike(URL_PATTERN), F.lit(False))
 
 
+def is_email(c) -> Column:
+    """True when the text, white space around it aside, is an email address; ``a@b`` is one."""
+    parts = F.split(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""), "@", -1)
+    labels = F.split(F.get(parts, F.lit(1)), "[.]", -1)
+    return F.coalesce((F.size(parts) == 2) & F.get(parts, F.lit(0)).rlike(EMAIL_NAME_PATTERN)
+                      & F.forall(labels, lambda label: label.rlike(HOST_LABEL_PATTERN)), F.lit(False))
+
+
+def is_json(c) -> Column:
+    """True when the whole text is one JSON value; an object may repeat a key.
+
+    A lone value stays the only one inside a list and inside an object, which rules out text after
+    it. Those readers also take single quotes, so a text with one must pass the strict parser too.
+    """
+    c = _col(c)
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1))
+    return F.coalesce(alone & (~c.contains("'") | F.try_parse_json(c).isNotNull()), F.lit(False))
+
+
 def recode(c, mapping: dict[str, str], case_sensitive: bool = False) -> Column:
     """Replace values found in ``mapping`` (ignoring case and trailing spaces unless asked);
     other values are unchanged."""

@@ -76,6 +76,16 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
 
 
+def decision_frame(rows: list[tuple]) -> pd.DataFrame:
+    """Decisions as a pandas frame. Share counts stay Python integers: beside a missing value,
+    pandas would turn them into floats and lose digits."""
+    frame = pd.DataFrame(rows, columns=[f.name for f in DECISION_SCHEMA.fields])
+    for name in ("shares", "position_after"):
+        at = frame.columns.get_loc(name)
+        frame[name] = pd.Series([r[at] for r in rows], dtype=object)
+    return frame
+
+
 # Row kinds of the settlement input, in the order they sort within a user.
 ACCOUNT, HOLDING, REQUEST = 0, 1, 2
 INPUT_COLUMNS = ["kind", "user_id", "request_id", "ts", "side", "symbol", "shares", "price", "company_name",
@@ -118,7 +128,7 @@ def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out.append((r.request_id, r.user_id, r.ts, r.side, symbol, shares, price,
                         "accepted" if reason is None else "rejected", reason, cash,
                         position if symbol else None, _none(r.company_name)))
-        yield pd.DataFrame(out, columns=[f.name for f in DECISION_SCHEMA.fields])
+        yield decision_frame(out)
 
 
 def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
@@ -134,7 +144,9 @@ def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     typed = {f.name: f.dataType for f in DECISION_SCHEMA.fields}
-    typed.update({"kind": T.IntegerType(), "cash": T.DecimalType(18, 4), "position": T.LongType()})
+    # Share counts travel as decimals, which pandas keeps exact beside missing values.
+    typed.update({"kind": T.IntegerType(), "cash": T.DecimalType(18, 4), "shares": T.DecimalType(19, 0),
+                  "position": T.DecimalType(19, 0)})
 
     def shaped(df: DataFrame, kind: int) -> DataFrame:
         return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c)

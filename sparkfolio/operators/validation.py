@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfolio.functions import is_blank, is_url
+from sparkfolio.functions import is_blank, is_email, is_url
 
 
 def failures(*checks: Column) -> Column:
@@ -33,6 +33,11 @@ def required_or_url(c, prefix: str = "") -> Column:
     return F.when(is_blank(col), F.lit(prefix + "required")).when(~is_url(col), F.lit(prefix + "url"))
 
 
+def required_or_email(c, prefix: str = "") -> Column:
+    """``required`` when blank, else ``email`` when the text is not an email address."""
+    return F.when(is_blank(c), F.lit(prefix + "required")).when(~is_email(c), F.lit(prefix + "email"))
+
+
 def validate_rows(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """Tag each row with the names of the ``(name, failing condition)`` rules it fails, in rule
     order, and whether it is valid. Split with ``where("valid")`` and ``where("NOT valid")``."""

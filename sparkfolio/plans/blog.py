@@ -9,7 +9,7 @@ plus one, so created ids are a dense sequence over the valid creates in that ord
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import date_label, parse_date_label
@@ -193,6 +193,40 @@ def apply_post_changes_job(spark: SparkSession, folder: str, output: str | None
     return write_snapshot(merged, output or new_output_dir(spark, "posts_merged"))
 
 
+def post_history(changes: DataFrame, accounts: DataFrame, blog_posts: DataFrame) -> DataFrame:
+    """Every version of every post, deleted ones included, with the time it stood.
+
+    Changes apply as in :func:`apply_post_changes`. Posts, edits and deletes of an id meet in one
+    shuffle; a change counts if it comes after the post's creation and before its first delete.
+    """
+    at = F.struct("ts", "change_id")
+    stored = blog_posts.select("id", F.lit("post").alias("action"), "user_name", *CONTENT,
+                               F.lit(None).cast("struct<ts:timestamp_ntz,change_id:bigint>").alias("at"))
+    created = created_posts(changes, accounts, blog_posts).select(
+        "id", F.lit("post").alias("action"), "user_name", *CONTENT, at.alias("at"))
+    valid = change_failures(changes, accounts).where("valid")
+    nobody = F.lit(None).cast("string").alias("user_name")
+    edits = valid.where("action = 'edit'").select(F.col("post_id").alias("id"), "action", nobody, *_cleaned_content(), at.alias("at"))
+    deletes = valid.where("action = 'delete'").select(F.col("post_id").alias("id"), "action", nobody, *CONTENT, at.alias("at"))
+    post = Window.partitionBy("id")
+    is_post = F.col("action") == "post"
+    known = (stored.unionByName(created).unionByName(edits).unionByName(deletes)
+             .withColumns({"exists": F.max(is_post).over(post), "born": F.max(F.when(is_post, F.col("at"))).over(post),
+                           "author": F.max(F.when(is_post, F.col("user_name"))).over(post)})
+             .where(is_post | (F.col("exists") & (F.col("born").isNull() | (F.col("at") > F.col("born"))))))
+    ended = known.withColumn("end", F.min(F.when(F.col("action") == "delete", F.col("at"))).over(post))
+    versions = ended.where(is_post | ((F.col("action") == "edit") & (F.col("end").isNull() | (F.col("at") < F.col("end")))))
+    order = post.orderBy(F.col("at").asc_nulls_first())
+    return versions.select(
+        "id", F.row_number().over(order).cast("bigint").alias("version"), "at.change_id", F.col("author").alias("user_name"),
+        *CONTENT, F.col("at.ts").alias("valid_from"), F.coalesce(F.lead("at.ts").over(order), "end.ts").alias("valid_to"))
+
+
+def post_history_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the history as a new snapshot, never over its input."""
+    return write_snapshot(post_history(*_tables(spark, folder)), output or new_output_dir(spark, "post_history"))
+
+
 def posts_per_author_month(blog_posts: DataFrame) -> DataFrame:
     """Posts per author and month of the post's date label (unreadable labels form a NULL month)."""
     month = F.trunc(parse_date_label("timestamp"), "month")

@@ -308,8 +308,8 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
     """Market value of every user's holdings on every calendar day from their first trade.
 
     The calendar is the set of days with closes, numbered once (bounded by the calendar). A
-    trade counts from the first calendar day on or after its date. Trades are partitioned by
-    user once; per (user, symbol) the position is kept as intervals of constant shares and
+    trade counts from the first calendar day on or after its date. Trades are summed
+    per user, symbol and day before they are brought together by user; per (user, symbol) the position is kept as intervals of constant shares and
     expanded to the calendar days it covers. The closes, carried forward per symbol to every
     calendar day, are broadcast when their size (symbols x days) is below ``broadcast_rows``,
     so the expanded rows are priced and summed per user and day inside the
@@ -337,41 +337,36 @@ def daily_portfolio_value(trades: DataFrame, closes: DataFrame,
                .where(F.col("i").isNotNull()))
     dated = (trades.select("user_id", normalize_symbol("symbol").alias("symbol"), "shares",
                            F.to_date("transaction_date").alias("d"))
-             .join(F.broadcast(day_map), "d").repartition("user_id"))
-    changes = dated.groupBy("user_id", "symbol", "i").agg(F.sum("shares").alias("delta"))
+             .join(F.broadcast(day_map), "d"))
+    changes = dated.groupBy("user_id", "symbol", "i").agg(F.sum("shares").alias("delta")).repartition("user_id")
     w_pos = Window.partitionBy("user_id", "symbol").orderBy("i")
     intervals = changes.select(
         "user_id", "symbol", "i",
         F.sum("delta").over(w_pos.rowsBetween(Window.unboundedPreceding, 0)).alias("shares"),
         F.coalesce(F.lead("i").over(w_pos) - 1, F.lit(last_i)).alias("until"))
-    held = (intervals.where(F.col("shares") != 0)
-            .select("user_id", "symbol", "shares", F.explode(F.sequence("i", "until")).alias("i")))
     indexed = closes.join(F.broadcast(numbered), "day").select("symbol", "i", "close")
     w_fill = Window.partitionBy("symbol").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     symbols = indexed.select("symbol").distinct()
     carried = (symbols.select("symbol", F.explode(F.sequence(F.lit(0), F.lit(last_i))).alias("i"))
                .join(indexed, ["symbol", "i"], "left")
-               .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close"))
-               # Closes in millionths of a currency unit: holdings are summed exactly, so totals
-               # do not depend on the order in which partitions add them up.
-               .withColumn("close", F.round(F.col("close") * F.lit(1_000_000.0)).cast("bigint")))
+               .select("symbol", "i", F.last("close", ignorenulls=True).over(w_fill).alias("close")))
     series = (carried.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("i", "close"))).alias("s"))
               .select("symbol", F.col("s.close").alias("closes")))
     if symbols.count() * (last_i + 1) <= broadcast_rows:
         series = F.broadcast(series)
     length = F.col("until") - F.col("i") + 1
     window_closes = F.coalesce(F.slice("closes", F.col("i") + 1, length),
-                               F.array_repeat(F.lit(None).cast("bigint"), length))
+                               F.array_repeat(F.lit(None).cast("double"), length))
     held = (intervals.where(F.col("shares") != 0).join(series, "symbol", "left")
             .select("user_id", "i", "shares", F.posexplode(window_closes).alias("k", "close")))
     priced = held.select("user_id", (F.col("i") + F.col("k")).alias("i"),
-                         (F.col("shares") * F.col("close")).alias("value"),
+                         (F.col("shares").cast("double") * F.col("close")).alias("value"),
                          F.when(F.col("close").isNull(), 1).otherwise(0).alias("unpriced"))
     starts = changes.groupBy("user_id").agg(F.min("i").alias("first"))
     grid = starts.select("user_id", F.explode(F.sequence("first", F.lit(last_i))).alias("i"),
-                         F.lit(None).cast("bigint").alias("value"), F.lit(0).alias("unpriced"))
+                         F.lit(None).cast("double").alias("value"), F.lit(0).alias("unpriced"))
     per_day = priced.unionByName(grid).groupBy("user_id", "i").agg(
-        (F.coalesce(F.sum("value"), F.lit(0)) / F.lit(1_000_000.0)).alias("holdings_value"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("holdings_value"),
         F.sum("unpriced").cast("bigint").alias("unpriced"))
     return per_day.join(F.broadcast(numbered), "i").select("user_id", "day", "holdings_value", "unpriced")
 
@@ -390,7 +385,7 @@ ud AS (
   SELECT h.user_id, h.day, h.symbol, h.shares, c.close FROM h ASOF LEFT JOIN c ON h.symbol = c.symbol AND h.day >= c.day
 )
 SELECT ud.user_id, ud.day,
-       coalesce(SUM(p.shares * CAST(round(p.close * 1000000) AS BIGINT)), 0) / 1000000.0 AS holdings_value,
+       coalesce(SUM(CAST(p.shares AS DOUBLE) * p.close), 0) AS holdings_value,
        COUNT(p.symbol) FILTER (WHERE p.close IS NULL) AS unpriced
 FROM ud LEFT JOIN p ON p.user_id = ud.user_id AND p.day = ud.day GROUP BY 1, 2
 """

@@ -13,6 +13,8 @@ tables, for checking.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,24 +40,24 @@ def latest_vaccination_loads(vaccinations: DataFrame) -> DataFrame:
 
 # --- vaccination coverage ---------------------------------------------------------------------
 
-def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+def vaccination_coverage(cases: DataFrame, vaccinations: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Doses given so far and doses per hundred people, per country and day.
 
     Country rows of the case panel are joined on exact (location, date) to the latest load of
     the vaccination panel; days without a vaccination row neither appear nor count. After the
     join a location has at most one row per calendar day, so its running-total window is bounded
     by the calendar however large the panel grows; the join is computed once and shuffled once
-    by location for the window.
+    by location for the window. ``carried`` names further columns of the case panel to keep.
     """
     v = latest_vaccination_loads(vaccinations.select("location", "date", "new_vaccinations", "loaded_at"))
-    c = countries(cases).select("continent", "location", "date", "population")
+    c = countries(cases).select("continent", "location", "date", "population", *carried)
     joined = (c.join(v, ["location", "date"], "inner")
-              .select("continent", "location", "date", "population",
+              .select("continent", "location", "date", "population", *carried,
                       whole_number("new_vaccinations").alias("new_vaccinations")))
     rolled = running_sum(joined, ["location"], "date", "new_vaccinations", "rolling_num_vac")
     return rolled.select("continent", "location", "date", "population", "new_vaccinations",
                          "rolling_num_vac",
-                         percent("rolling_num_vac", "population").alias("vac_rate"))
+                         percent("rolling_num_vac", "population").alias("vac_rate"), *carried)
 
 
 def vaccination_coverage_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -92,6 +94,33 @@ FROM r
 """
 
 
+def death_rate_by_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Cases, deaths and deaths per hundred cases at each ten points of vaccination coverage.
+
+    Country-days without a known coverage form a group of their own.
+    """
+    days = vaccination_coverage(cases, vaccinations, carried=["new_cases", "new_deaths"])
+    sums = days.groupBy((F.floor(F.col("vac_rate") / 10) * 10).cast("bigint").alias("coverage_from")).agg(
+        F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("cases"),
+        F.sum(whole_number("new_deaths")).alias("deaths"))
+    return sums.withColumn("death_percentage", percent("deaths", "cases"))
+
+
+DEATH_RATE_BY_COVERAGE_SQL = r"""
+WITH coverage AS (""" + VACCINATION_COVERAGE_SQL + r"""), s AS (
+  SELECT CAST(floor(v.vac_rate / 10) * 10 AS BIGINT) AS coverage_from, COUNT(*) AS country_days,
+         SUM(c.new_cases) AS cases, CAST(SUM(""" + _WHOLE.format("c.new_deaths") + r""") AS BIGINT) AS deaths
+  FROM coverage v JOIN covid_cases c ON c.location = v.location AND c.date = v.date AND c.continent IS NOT NULL
+  GROUP BY 1
+)
+SELECT *, CAST(deaths AS DOUBLE) / NULLIF(cases, 0) * 100 AS death_percentage FROM s
+"""
+
+
+def death_rate_by_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return death_rate_by_coverage(read_table(spark, folder, "covid_cases"), read_table(spark, folder, "covid_vaccinations"))
+
+
 # --- staged coverage --------------------------------------------------------------------------
 
 # Declared columns of the staging table.

@@ -8,6 +8,7 @@ filled from another sale of the same parcel.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from sparkfolio.sources.tables import read_table
 SALE_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date", "legal_reference"]
 # Columns that identify one sale regardless of address.
 SALE_IDENTITY = ["parcel_id", "sale_date", "sale_price", "legal_reference"]
+# Prices up to this one stand for transfers without a sale.
+PLACEHOLDER_PRICE = 100
 # Raw columns the cleaning job replaces with cleaned ones.
 RAW_COLUMNS = ["owner_address", "tax_district", "property_address", "sale_date"]
 
@@ -221,6 +224,44 @@ FROM p WHERE prev_unique_id IS NOT NULL
 """
 
 
+def housing_price_index(sales: DataFrame) -> DataFrame:
+    """Quarterly price index from resales of the same parcel; the earliest quarter has 100.
+
+    The levels fit the log price change of all resales by least squares. Resales are summed per
+    pair of quarters first, so what is solved grows with the calendar and not with the sales.
+    Quarters that no chain of resales links to the earliest one have no index.
+    """
+    quarter = lambda c: F.trunc(c, "quarter")
+    real = " and ".join(f"{c} > {PLACEHOLDER_PRICE} and not isnan({c})" for c in ("sale_price", "prev_sale_price"))
+    pairs = (repeat_sales(sales).where(real)
+             .groupBy(quarter("prev_sale_date").alias("a"), quarter("sale_date").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("sale_price") / F.col("prev_sale_price"))).alias("growth"))
+             .where("a <> b").collect())
+    days = sorted({d for p in pairs for d in (p.a, p.b)})
+    at = {d: i for i, d in enumerate(days)}
+    weights, change = np.zeros((len(days), len(days))), np.zeros(len(days))
+    for p in pairs:
+        a, b = at[p.a], at[p.b]
+        weights[a, b] += p.n
+        weights[b, a] += p.n
+        change[a] -= p.growth
+        change[b] += p.growth
+    linked = np.arange(len(days)) == 0
+    while (wider := linked | (weights[linked].sum(axis=0) > 0)).sum() > linked.sum():
+        linked = wider
+    level = np.full(len(days), np.nan)
+    level[:1] = 0
+    free = np.flatnonzero(linked)[1:]
+    normal = np.diag(weights.sum(axis=1)) - weights
+    level[free] = np.linalg.solve(normal[np.ix_(free, free)], change[free])
+    rows = [(d, int(weights[i].sum()), None if np.isnan(level[i]) else float(100 * np.exp(level[i]))) for d, i in at.items()]
+    return sales.sparkSession.createDataFrame(rows, "quarter date, pairs bigint, price_index double")
+
+
+def housing_price_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return housing_price_index(_sales(spark, folder))
+
+
 def city_month_sales(sales: DataFrame) -> DataFrame:
     """Monthly sales, priced sales, total and average price per city; each sale counts once
     (its lowest-id record gives the address)."""

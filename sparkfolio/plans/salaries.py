@@ -7,9 +7,12 @@ footnote row that has only ``major`` filled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfolio.operators.aggregates import group_count
 from sparkfolio.operators.relational import top_n_per_key
 from sparkfolio.sources.files import read_csv_inferred
 from sparkfolio.sources.tables import read_table
@@ -22,6 +25,7 @@ RANKINGS = [
     ("highest_mid_median", "mid_median", True),
 ]
 MEASURES = ["start_median", "mid_median"]
+SALARY_COLUMNS = ["start_median", "mid_median", "mid_p10", "mid_p25", "mid_p75", "mid_p90"]
 
 
 def load_salary_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -122,6 +126,47 @@ FROM major_salaries GROUP BY major_group
 """
 
 
+def salary_group_counts(salaries: DataFrame) -> DataFrame:
+    """Present values of every column per major group, and rows with no missing value at all.
+
+    NaN counts as missing; a NULL group is a group of its own and has no complete rows.
+    """
+    filled = salaries.select([F.nullif(c, F.lit(float("nan"))).alias(c) if t == "double" else F.col(c) for c, t in salaries.dtypes])
+    whole = F.when(~F.exists(F.array([F.col(c).isNull() for c in salaries.columns]), lambda gap: gap), 1)
+    return group_count(filled.withColumn("complete_rows", whole), ["major_group"]).drop("row_id")
+
+
+SALARY_GROUP_COUNTS_SQL = r"""
+WITH s AS (SELECT row_id, major, major_group, """ + ", ".join(
+    f"CASE WHEN NOT isnan({c}) THEN {c} END AS {c}" for c in SALARY_COLUMNS) + r""" FROM major_salaries)
+SELECT major_group, COUNT(major) AS major, """ + ", ".join(f"COUNT({c}) AS {c}" for c in SALARY_COLUMNS) + r""",
+       COUNT(*) FILTER (WHERE row_id IS NOT NULL AND major IS NOT NULL AND major_group IS NOT NULL AND """ + " AND ".join(
+    f"{c} IS NOT NULL" for c in SALARY_COLUMNS) + r""") AS complete_rows
+FROM s GROUP BY major_group
+"""
+
+
+def salary_row_lookup(salaries: DataFrame, labels: Sequence[int] = (43, 8)) -> DataFrame:
+    """The rows with the given ``row_id`` labels among those without a missing value.
+
+    Every distinct label gives one row; ``found`` is false, and the rest NULL, if no complete row
+    has it.
+    """
+    asked = salaries.sparkSession.createDataFrame([(x,) for x in dict.fromkeys(labels)], "row_id bigint")
+    rows = salaries.where(F.col("row_id").isin(list(labels))).dropna().dropDuplicates(["row_id"]).withColumn("found", F.lit(True))
+    return asked.join(rows, "row_id", "left").select(
+        "row_id", F.coalesce("found", F.lit(False)).alias("found"), *[c for c in salaries.columns if c != "row_id"])
+
+
+SALARY_ROW_LOOKUP_SQL = r"""
+SELECT l.row_id, s.row_id IS NOT NULL AS found, s.* EXCLUDE (row_id)
+FROM (SELECT unnest([43, 8])::BIGINT AS row_id) l LEFT JOIN (
+  SELECT DISTINCT * FROM major_salaries
+  WHERE major IS NOT NULL AND major_group IS NOT NULL AND """ + " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({c})" for c in SALARY_COLUMNS) + r""") s ON s.row_id = l.row_id
+"""
+
+
 def _salaries(spark, folder):
     return read_table(spark, folder, "major_salaries")
 
@@ -140,3 +185,11 @@ def salary_arg_extremes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_group_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return salary_group_stats(_salaries(spark, folder))
+
+
+def salary_group_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_group_counts(_salaries(spark, folder))
+
+
+def salary_row_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_row_lookup(_salaries(spark, folder))

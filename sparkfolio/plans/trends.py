@@ -8,6 +8,8 @@ the wide table is produced only as an output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +69,29 @@ def smoothed_trends(posts: DataFrame, window: int = 6) -> DataFrame:
     return smoothed.select("date", "tag", "posts", "rolling_mean")
 
 
+def tag_chart_series(posts: DataFrame, tags: Sequence[str] | None = None) -> DataFrame:
+    """The monthly series behind a chart of the chosen tags (all by default), gaps as 0.
+
+    Every month of the table occurs in every series. A tag that the table lacks raises an error.
+    """
+    dated = posts.withColumn("date", parse_timestamp("date"))
+    months = [r[0] for r in dated.select("date").distinct().collect()]  # bounded by the calendar
+    chosen = dated if tags is None else dated.where(F.col("tag").isin(list(tags)))
+    names = chosen.select("tag").distinct()
+    if tags is not None and (missing := set(tags) - {r[0] for r in names.collect()}):
+        raise ValueError(f"no such tags: {sorted(missing)}")
+    gaps = names.select(F.explode(F.array([F.lit(m) for m in months]).cast("array<timestamp_ntz>")).alias("date"), "tag", F.lit(0).cast("bigint").alias("posts"))
+    return chosen.select("date", "tag", "posts").unionAll(gaps).groupBy("date", "tag").agg(F.sum("posts").alias("posts"))
+
+
+TAG_CHART_SERIES_SQL = r"""
+SELECT strptime(d.date, '%Y-%m-%d %H:%M:%S') AS date, t.tag, CAST(coalesce(SUM(p.posts), 0) AS BIGINT) AS posts
+FROM (SELECT DISTINCT date FROM tag_posts) d CROSS JOIN (SELECT DISTINCT tag FROM tag_posts) t
+LEFT JOIN tag_posts p ON p.date = d.date AND p.tag = t.tag
+GROUP BY 1, 2
+"""
+
+
 SMOOTHED_TRENDS_SQL = r"""
 WITH d AS (SELECT DISTINCT date FROM tag_posts), t AS (SELECT DISTINCT tag FROM tag_posts),
 g AS (
@@ -191,3 +216,7 @@ def tag_share_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_year_over_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return tag_year_over_year(_posts(spark, folder))
+
+
+def tag_chart_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_chart_series(read_table(spark, folder, "tag_posts"))

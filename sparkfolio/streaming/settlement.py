@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sparkfolio.functions import normalize_symbol, whole_number
 from sparkfolio.operators.sequence import dense_ids
-from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide
+from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide, decision_frame
 from sparkfolio.plans.brokerage import BUY_LABEL, SELL_LABEL, holdings
 from sparkfolio.session import checkpoint_root, new_output_dir, ship_package
 from sparkfolio.sources.payloads import quotes
@@ -61,7 +61,7 @@ def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: Data
     checkpoint_root(payloads.sparkSession)
     bounded, newest = (t.checkpoint() for t in quote_intervals(payloads))
     r = requests.select("request_id", "user_id", "ts", "side", normalize_symbol("symbol").alias("symbol"),
-                        whole_number("shares").alias("shares"), F.to_date("ts").alias("day"))
+                        whole_number("shares").cast("decimal(19,0)").alias("shares"), F.to_date("ts").alias("day"))
     b = bounded.select(*[F.col(c).alias(f"b_{c}") for c in bounded.columns])
     n = newest.select(*[F.col(c).alias(f"n_{c}") for c in newest.columns])
     joined = (r.join(b, (r.symbol == b.b_symbol) & (r.day == b.b_day) & (b.b_fetched_at <= r.ts)
@@ -71,7 +71,7 @@ def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: Data
                            F.coalesce("b_price", "n_price").alias("price"),
                            F.coalesce("b_name", "n_name").alias("company_name"))
     cash = accounts.select("user_id", F.col("cash").alias("init_cash"))
-    opening = holdings(trades).withColumnRenamed("shares", "init_position").checkpoint()
+    opening = holdings(trades).select("user_id", "symbol", F.col("shares").cast("decimal(19,0)").alias("init_position")).checkpoint()
     return priced.join(cash, "user_id", "left").join(opening, ["user_id", "symbol"], "left")
 
 
@@ -117,7 +117,7 @@ def settle_user(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
     state.update((None if cash is None else str(cash), json.dumps(held), max_rid,
                   None if max_ts is None else str(max_ts)))
     if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DECISION_SCHEMA.fields])
+        yield decision_frame(out)
 
 
 def _handle(trades: DataFrame, output: str):

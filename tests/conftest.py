@@ -16,7 +16,7 @@ time.tzset()
 
 TABLES = ["covid_cases", "covid_vaccinations", "housing_sales", "major_salaries", "tag_posts",
           "accounts", "trade_requests", "trades", "api_payloads", "blog_posts", "post_changes",
-          "signups"]
+          "signups", "contact_messages"]
 
 
 def data_dir(name: str) -> str:
