@@ -1,19 +1,22 @@
 """Price-move alerts as new daily closes arrive.
 
 Daily-series responses are read as a stream and flattened to close entries; a per-symbol state
-(``applyInPandasWithState``) keeps the last day and close seen, ignores entries for that day or
-older (overlapping fetches repeat them), and emits the move of every newer day against the close
-before it. Moves that pass the threshold get up to three articles of the symbol's latest news
+(``applyInPandasWithState``) keeps the latest close of each day, so it grows with the calendar, and
+emits the moves that new, late or restated closes change. A later batch's move of a day replaces
+the earlier one, so alerts do not depend on how the responses fall into batches. Moves that pass the threshold get up to three articles of the symbol's latest news
 response (decoded once, when the stream starts) and are written to an outbox with one folder
 per micro-batch; a replayed batch replaces its own folder.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from datetime import date
+from itertools import pairwise
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,32 +38,28 @@ MOVE_SCHEMA = T.StructType([
     T.StructField("prev_close", T.DoubleType()),
     T.StructField("rounded_pct", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_day", T.StringType()),
-    T.StructField("last_close", T.DoubleType()),
-])
+# The latest close of each day as JSON: day -> [fetched_at, fetch_id, close].
+STATE_SCHEMA = T.StructType([T.StructField("closes", T.StringType())])
 
 
-def _round_half_even(x: float) -> int:
-    return int(round(x))
+def _move(symbol: str, day: str, close: float, prev_day: str, prev_close: float) -> tuple:
+    pct = None if prev_close == 0 else round((close - prev_close) / prev_close * 100)
+    return symbol, date.fromisoformat(day), close, date.fromisoformat(prev_day), prev_close, pct
 
 
 def track_closes(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Moves of the symbol's days newer than the last one seen, in day order."""
-    rows = pd.concat(list(pdfs)).sort_values(["day", "fetched_at", "fetch_id"])
-    rows = rows.drop_duplicates("day", keep="last")
-    last_day, last_close = (pd.Timestamp(state.get[0]).date(), state.get[1]) if state.exists else (None, None)
-    out = []
-    for r in rows.itertuples(index=False):
-        if last_day is not None and r.day <= last_day:
-            continue
-        if last_day is not None:
-            pct = None if last_close == 0 else (r.close - last_close) / last_close * 100
-            out.append((key[0], r.day, r.close, last_day, last_close,
-                        None if pct is None else _round_half_even(pct)))
-        last_day, last_close = r.day, r.close
-    if last_day is not None:
-        state.update((str(last_day), float(last_close)))
+    """Moves of every day whose close, or whose previous day's close, is new or restated."""
+    known = json.loads(state.get[0]) if state.exists else {}
+    before = {day: entry[2] for day, entry in known.items()}
+    for rows in pdfs:
+        for r in rows.itertuples(index=False):
+            day, entry = r.day.isoformat(), [str(r.fetched_at), int(r.fetch_id), float(r.close)]
+            if day not in known or entry[:2] >= known[day][:2]:
+                known[day] = entry
+    state.update((json.dumps(known),))
+    closes = {day: known[day][2] for day in sorted(known)}
+    fresh = {day for day, close in closes.items() if before.get(day) != close}
+    out = [_move(key[0], day, closes[day], prev, closes[prev]) for prev, day in pairwise(closes) if day in fresh or prev in fresh]
     if out:
         yield pd.DataFrame(out, columns=[f.name for f in MOVE_SCHEMA.fields])
 
@@ -77,11 +76,14 @@ def latest_news(payloads: DataFrame) -> DataFrame:
 
 def _handle(news: DataFrame, output: str):
     def handle(moves: DataFrame, batch_id: int) -> None:
-        firing = moves.where(F.abs("rounded_pct") > ALERT_THRESHOLD)
-        messages = firing.join(news, "symbol").select(
+        # A move that does not fire gives a row without a message, which takes back an earlier alert.
+        about = news.withColumnRenamed("symbol", "about")
+        fires = F.abs("rounded_pct") > ALERT_THRESHOLD
+        messages = moves.join(about, (F.col("symbol") == F.col("about")) & fires, "left").select(
             "symbol", "day", "pos",
-            alert_message("symbol", move_arrow(F.col("close") - F.col("prev_close")), F.abs("rounded_pct"),
-                          "title", "description").alias("message"))
+            F.when(F.col("pos").isNotNull(), alert_message(
+                "symbol", move_arrow(F.col("close") - F.col("prev_close")), F.abs("rounded_pct"),
+                "title", "description")).alias("message"))
         write_batch(messages, f"{output}/outbox", batch_id)
     return handle
 
@@ -99,7 +101,8 @@ def read_alert_outbox(spark: SparkSession, output: str) -> DataFrame:
     log = read_batches(spark, f"{output}/outbox")
     if log is None:
         return spark.createDataFrame([], "symbol string, day date, pos int, message string")
-    return log.select("symbol", "day", "pos", "message")
+    latest = F.rank().over(Window.partitionBy("symbol", "day").orderBy(F.col("batch_id").desc()))
+    return log.withColumn("age", latest).where("age = 1 and message is not null").select("symbol", "day", "pos", "message")
 
 
 def stream_price_alerts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,10 +3,12 @@ equals its batch form (or a sequential brute-force version)."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import time
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -170,3 +172,21 @@ def test_alert_stream_messages(spark, read):
     assert len(got) == len({(g.symbol, g.day, g.pos) for g in got})
     for g in got:
         assert g.pos < 3 and g.message.startswith(f"{g.symbol}: ") and "\nHeadline: " in g.message
+
+
+def test_alerts_do_not_depend_on_batches(spark, tmp_path):
+    """Made-up responses: the middle day's close arrives last, and changes the move after it."""
+    body = lambda day, close: json.dumps({"Time Series (Daily)": {day: {"4. close": str(close)}}})
+    news = json.dumps({"articles": [{"title": "T", "description": "D"}]})
+    rows = [(1, "A", "news", news), (2, "A", "daily", body("2024-01-01", 100)), (3, "A", "daily", body("2024-01-03", 150)),
+            (4, "A", "daily", body("2024-01-02", 149))]
+    payloads = spark.createDataFrame([(i, s, e, 200, datetime(2024, 1, 4, i), p) for i, s, e, p in rows],
+                                     "fetch_id bigint, symbol string, endpoint string, status int, fetched_at timestamp_ntz, payload string")
+    for i in range(1, 5):
+        payloads.where(F.col("fetch_id") == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    for files in (None, 1):
+        out = str(tmp_path / f"out-{files}")
+        stream = stream_files(spark, str(tmp_path / "in"), payloads.schema, max_files_per_trigger=files)
+        run_to_end(alerts.start_stream_price_alerts(stream, payloads, out, f"{out}/_checkpoint"))
+        got = alerts.read_alert_outbox(spark, out).collect()
+        assert [(r.symbol, r.day.day, r.pos) for r in got] == [("A", 2, 0)], files
