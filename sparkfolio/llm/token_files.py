@@ -68,7 +68,7 @@ class WordEncoder:
         self.tokenizer, self.memory, self.known = Tokenizer.from_str(definition), memory, {}
         self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.shown = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x180))}
+        self.shown = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x80, 0x180))}
 
     def word(self, word: bytes) -> bytes:
         """Ids of one word; one of Latin letters alone goes straight to the model."""

@@ -65,6 +65,18 @@ def test_token_files_hold_the_tokenizer_ids_in_order(spark, tmp_path):
         assert np.frombuffer(r["ids"], "<u4").tolist() == want
 
 
+def test_every_latin_letter_gets_the_tokenizer_ids():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read())
+    tokenizer = Tokenizer.from_file(file)
+    words = [w for c in map(chr, range(0x130)) if c.isalpha() for w in (c, f"N{c}", f"{c}m", f"a{c}b.")]
+    wrong = [w for w in words if np.frombuffer(encoder.encode(w.encode()), "<u4").tolist()
+             != tokenizer.encode(w, add_special_tokens=False).ids]
+    assert not wrong
+
+
 def test_quality_learns_shouting_and_scores_empty_texts(spark):
     rows = [(sentence(k), 1) for k in range(40)] + [(sentence(k).upper().replace(" ", "!! "), 0) for k in range(40)]
     score = quality.train_quality(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, quality int"))
