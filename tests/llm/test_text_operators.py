@@ -120,6 +120,21 @@ def test_tree_probabilities_sum_to_one_and_prefer_known_text(spark):
     assert rows[1]["n_known"] == rows[1]["n_tokens"] == 61 and rows[3]["n_tokens"] == 1
 
 
+def test_contexts_are_learned_by_their_count_however_large_the_corpus(spark):
+    phrase = sentence(900, 20)
+    rows = [(k, " ".join([sentence(k % 20)] * 20)) for k in range(400)] + [(1000 + k, phrase) for k in range(9)]
+    new = spark.createDataFrame([(1, phrase)], SCHEMA)
+    assert suffix_tree.score_texts(new, spark.createDataFrame(rows, SCHEMA)).first()["score"] > -0.5 * len(phrase)
+
+
+def test_contexts_outside_memory_score_the_same(spark):
+    docs = spark.createDataFrame([(k, sentence(k % 9)) for k in range(90)] + [(99, None)], SCHEMA)
+    new = spark.createDataFrame([(k, f"{sentence(k)} ÀB9 {sentence(k + 5)}") for k in range(9)] + [(50, "")], SCHEMA)
+    held, joined = ({r["doc_id"]: r["score"] for r in suffix_tree.score_texts(new, docs, frequent_contexts=n).collect()}
+                    for n in (131072, 40))
+    assert len(held) == 10 and joined == pytest.approx(held, rel=1e-5)
+
+
 def test_bucket_bounds_are_optimal():
     from itertools import combinations
     lengths, counts = np.array([1, 2, 5, 9, 10, 14]), np.array([5, 1, 7, 2, 8, 1])
