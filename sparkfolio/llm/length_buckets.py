@@ -1,8 +1,9 @@
 """Packing of documents into batches of equal padded length, with optimal length buckets.
 
-Documents longer than the model's context are cut into pieces, so the histogram of lengths has at
-most ``context`` entries. Dynamic programming over it finds the bucket bounds with the least
-padding in total. Inside each bucket, pieces form batches of a fixed number of padded tokens.
+Lengths are numbers of token ids. Documents longer than the model's context are cut into pieces, so
+the histogram of lengths has at most ``context`` entries. Dynamic programming over it finds the
+bucket bounds with the least padding in total. Inside each bucket, pieces form batches of a fixed
+number of padded tokens.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.llm.textbytes import WORD
+from sparkfolio.llm.token_files import default_tokenizer, encode_texts
+from sparkfolio.session import store
 from sparkfolio.sources.tables import read_table
 
 
@@ -41,20 +43,20 @@ def best_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[i
 
 
 def pack_documents(docs: DataFrame, context: int = 2048, buckets: int = 16, batch_tokens: int = 65536,
-                   batches_per_group: int = 16) -> DataFrame:
-    """One row per piece: ``doc_id``, ``first_word``, ``length``, ``bucket_length`` and ``batch_id``.
+                   batches_per_group: int = 16, tokenizer_file: str | None = None) -> DataFrame:
+    """One row per piece: ``doc_id``, ``first_token``, ``length``, ``bucket_length`` and ``batch_id``.
 
-    A document's length is its number of words and an end mark (so null and empty texts have 1);
+    A document's length is its number of token ids and an end id (so null and empty texts have 1);
     a longer one than ``context`` is cut into pieces. A batch holds up to ``batch_tokens //
     bucket_length`` pieces (at least one) of one bucket, never more. Busy buckets are dealt by id
     into groups of about ``batches_per_group`` batches that fill up by themselves, so only the
     last batch of a group may be short. Rows with equal ids are packed one by one.
     """
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1
-    whole = docs.select("doc_id", words.alias("words"))
-    piece = F.explode(F.sequence(F.lit(0), F.col("words") - 1, F.lit(context)))
-    pieces = whole.select("doc_id", "words", piece.alias("first_word")).select(
-        "doc_id", "first_word", F.least(F.lit(context), F.col("words") - F.col("first_word")).alias("length"))
+    encoded = encode_texts(docs, tokenizer_file or default_tokenizer())
+    whole = store(encoded.select("doc_id", F.expr("cast(length(ids) div 4 as int)").alias("tokens")), "token-counts")
+    piece = F.explode(F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(context)))
+    pieces = whole.select("doc_id", "tokens", piece.alias("first_token")).select(
+        "doc_id", "first_token", F.least(F.lit(context), F.col("tokens") - F.col("first_token")).alias("length"))
     histogram = pieces.groupBy("length").count().toPandas().sort_values("length")
     if histogram.empty:
         return pieces.selectExpr("*", "length as bucket_length", "cast(null as string) as batch_id")
@@ -69,10 +71,10 @@ def pack_documents(docs: DataFrame, context: int = 2048, buckets: int = 16, batc
         return F.element_at(F.array(*map(F.lit, values)), F.col("bucket") + 1)
 
     dealt = (pieces.withColumn("bucket", number)
-             .withColumn("group", F.pmod(F.xxhash64("doc_id", "first_word"), of_bucket(groups)).cast("int")))
-    turn = F.row_number().over(Window.partitionBy("bucket", "group").orderBy("length", "doc_id", "first_word")) - 1
+             .withColumn("group", F.pmod(F.xxhash64("doc_id", "first_token"), of_bucket(groups)).cast("int")))
+    turn = F.row_number().over(Window.partitionBy("bucket", "group").orderBy("length", "doc_id", "first_token")) - 1
     batch = F.floor(turn / of_bucket([size for _, size in plan]))
-    return dealt.select("doc_id", "first_word", "length", of_bucket(bounds).alias("bucket_length"),
+    return dealt.select("doc_id", "first_token", "length", of_bucket(bounds).alias("bucket_length"),
                         F.concat_ws("-", of_bucket(bounds), "group", batch).alias("batch_id"))
 
 

@@ -104,6 +104,11 @@ def word_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+def default_tokenizer() -> str:
+    """The definition in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids``: all token ids of the whole text and the end id, as 32-bit integers.
 
@@ -202,7 +207,7 @@ def token_file_digests_job(spark: SparkSession, folder: str, tokenizer_file: str
     """
     path = new_output_dir(spark, "token-files")
     write_token_files(read_table(spark, folder, "documents").select("doc_id", "text"), path,
-                      tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+                      tokenizer_file or default_tokenizer())
 
     def digest(ids: pa.Array) -> pa.Array:
         return pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())

@@ -144,10 +144,14 @@ def test_bucket_bounds_are_optimal():
     assert padded(length_buckets.best_bounds(lengths, counts, 3)) == best
 
 
-def test_packing_keeps_every_word_within_the_budget(spark):
-    rows = [(k, sentence(k, k * 7 % 90)) for k in range(60)] + [(70, None), (71, sentence(1, 500))]
+def test_packing_keeps_every_token_within_the_budget(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(token_files.default_tokenizer())
+    rows = [(k, sentence(k, k * 7 % 90)) for k in range(60)] + [(70, None), (71, sentence(1, 500)), (72, "無空白" * 200)]
     out = length_buckets.pack_documents(spark.createDataFrame(rows, SCHEMA), context=100, buckets=4, batch_tokens=400).toPandas()
-    assert out["length"].sum() == sum(len((t or "").split()) + 1 for _, t in rows)
+    assert out.groupby("doc_id")["length"].sum().to_dict() == {
+        k: len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for k, t in rows}
+    assert out["length"].max() <= 100
     batches = out.groupby("batch_id").agg({"bucket_length": ["size", "max"]})["bucket_length"]
     assert ((batches["size"] * batches["max"] <= 400) | (batches["size"] == 1)).all()
 
