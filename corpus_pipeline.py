@@ -18,9 +18,29 @@ from sparkfolio.session import store
 from sparkfolio.sources.tables import read_table
 
 
+#: Texts of fewer characters score lower, so they have a least score of their own.
+SHORT_TEXT = 200
+
+
+def least_scores(found: DataFrame, lost: float = 0.002) -> dict[bool, float]:
+    """The score that all but a share ``lost`` of the rightly named documents reach, for short texts and others.
+
+    Needs ``text``, ``lang`` and ``__found``.
+    """
+    right = found.where(F.col("__found.lang") == F.col("lang")).groupBy((F.length("text") < SHORT_TEXT).alias("short"))
+    return {r["short"]: r["least"] for r in right.agg(F.percentile_approx("__found.score", lost, 10000).alias("least")).collect()}
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told; fill a missing ``lang`` with the prediction."""
-    named = with_language(docs, train_identifier(docs), "__found").where(F.col("__found.lang") != UNDETERMINED)
+    """Drop documents in no language that the labelled ones teach; fill a missing ``lang`` with the prediction.
+
+    A fifth of the texts teaches nothing and sets the score that a document must reach.
+    """
+    held_out = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(5)) == 0, F.lit(False))
+    identify = train_identifier(docs.where(~held_out))
+    least = least_scores(with_language(docs.where(held_out & F.col("lang").isNotNull()), identify, "__found"))
+    needed = F.when(F.length("text") < SHORT_TEXT, least.get(True, 0.0)).otherwise(least.get(False, 0.0))
+    named = with_language(docs, identify, "__found").where((F.col("__found.lang") != UNDETERMINED) & (F.col("__found.score") >= needed))
     return named.withColumn("lang", F.coalesce("lang", "__found.lang")).select(docs.columns)
 
 

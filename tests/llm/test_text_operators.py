@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkfolio.llm import (decontaminate, languages, length_buckets, line_templates, quality, shingle_join,
                             suffix_tree, token_files, vector_links, warc)
 
@@ -166,6 +167,22 @@ def test_languages_without_letters_or_labels(spark):
     assert languages.train_identifier(spark.createDataFrame([], "text string, lang string"))(pa.array(["a"]))[0].tolist() == ["und"]
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    # made-up texts: shuffled common words of each language, random letters, and a language without labels
+    words = {"en": "the of and that with this which from have were their would there about people through between",
+             "de": "der die und nicht über mit sich auch werden einer haben zwischen durch menschen diese wurde noch",
+             "fr": "les des une dans pour qui avec être cette sont leurs nous entre vous comme même après toujours"}
+    r = random.Random(3)
+    rows = [(k, " ".join(r.choices(words[lang].split(), k=80)), lang) for k, lang in enumerate([*words] * 100)]
+    noise = [" ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(80)) for _ in range(10)]
+    other = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki " * 4
+    unlabelled = [*noise, other, rows[0][1] + " people"]
+    docs = spark.createDataFrame(rows + [(1000 + k, t, None) for k, t in enumerate(unlabelled)], "doc_id bigint, text string, lang string")
+    kept = {x["doc_id"]: x["lang"] for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert {k: v for k, v in kept.items() if k >= 1000} == {1011: "en"}
+    assert sum(k < 1000 for k in kept) >= 0.98 * len(rows)
+
+
 def test_benchmark_items_are_found_with_replaced_words(spark):
     item = sentence(500, 30)
     changed = item.split()
