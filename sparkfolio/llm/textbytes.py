@@ -19,6 +19,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: All of ASCII but digits and letters.
+IS_SIGN = np.arange(256) < 128
+IS_SIGN[48:58] = IS_SIGN[65:91] = IS_SIGN[97:123] = False
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -57,9 +60,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v ^ (v >> np.uint64(31))
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and the number of the first word of each row (and the end)."""
-    inside = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, rows: np.ndarray, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the number of the first word of each row (and the end).
+
+    ``apart`` tells for each byte whether it separates words.
+    """
+    inside = ~apart[data]
     new = inside.copy()
     new[1:] &= ~inside[:-1]
     cuts = rows[:-1][rows[:-1] < len(data)]
@@ -72,12 +78,12 @@ def word_spans(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(closing) + 1, np.searchsorted(starts, rows)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every lower-cased word."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, apart: np.ndarray = IS_SPACE) -> np.ndarray:
+    """A 64-bit hash of every lower-cased word; ``apart`` as for ``word_spans``."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
     lengths = ends - starts
-    letters = LOWER[data[~IS_SPACE[data]]].astype(np.uint64) + np.uint64(1)
+    letters = LOWER[data[~apart[data]]].astype(np.uint64) + np.uint64(1)
     powers = np.full(int(lengths.max()), _PRIME)
     powers[0] = 1
     powers = np.cumprod(powers, dtype=np.uint64)
