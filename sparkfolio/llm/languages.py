@@ -29,6 +29,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 PREDICTION = "lang string, score double"
 _DIMENSIONS = 4096
+#: Texts whose features are held at a time: 4 MB of them.
+_TEXTS = 256
 
 
 def letter_features(texts) -> np.ndarray:
@@ -98,21 +100,24 @@ def train_identifier(labelled: DataFrame, per_language: int = 400,
     """Learn from ``text`` and ``lang``; returns a function from a text array to names and scores.
 
     Rows without a text, a language or a letter teach nothing. The fit uses at most
-    ``per_language`` different whole texts of each language, those whose text hashes lowest. Without any,
-    every text is undetermined.
+    ``per_language`` different whole texts of each language, those whose text hashes lowest; the table of these
+    hashes has one row per language and is broadcast, so only chosen texts move. Without any, every
+    text is undetermined.
     """
     ship_package(labelled.sparkSession)
     usable = labelled.select("text", "lang", F.xxhash64("text").alias("turn")).where("lang is not null and text rlike '\\\\p{L}'")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("turn"))
     last = (usable.select("lang", "turn").distinct().withColumn("place", place).where(F.col("place") <= per_language)
             .groupBy("lang").agg(F.max("turn").alias("last")))
-    chosen = usable.join(last, "lang").where("turn <= last").select("text", "lang").distinct()
+    chosen = usable.join(F.broadcast(last), "lang").where("turn <= last").select("text", "lang").distinct()
 
     def features(batches):
-        for batch in batches:
-            x = letter_features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in x], pa.binary())],
-                                             names=["lang", "features"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, _TEXTS):
+                batch = whole.slice(at, _TEXTS)
+                x = letter_features(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in x], pa.binary())],
+                                                 names=["lang", "features"])
 
     rows = chosen.mapInArrow(features, "lang string, features binary").toArrow()
     if not rows.num_rows:
@@ -147,7 +152,8 @@ def with_language(docs: DataFrame, identify: Callable, name: str) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = identify(texts)
+        found = [identify(texts.slice(at, _TEXTS)) for at in range(0, max(len(texts), 1), _TEXTS)]
+        names, scores = (np.concatenate(part) for part in zip(*found, strict=True))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang", "score"])
 
