@@ -73,6 +73,19 @@ def latest_by_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return first_per_key(log, keys, [F.col("batch_id").desc()]).drop("batch_id")
 
 
+def start_with(spark: SparkSession, writer, key: str, value: str):
+    """Start a query under a session setting that it keeps, and give the session its old value back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to process everything present and stop."""
     query.awaitTermination()

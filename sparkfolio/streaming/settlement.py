@@ -4,40 +4,43 @@ Requests are priced on arrival by a stream-static join with quote validity inter
 is valid from its fetch time until the next quote of its symbol, split by calendar day so the
 join matches on (symbol, day) and never pairs a request with every quote of a busy symbol; the
 newest quote of each symbol is open-ended and joined separately. Requests are then grouped by
-user in ``applyInPandasWithState``: the state holds the user's cash, holdings, latest request id
-and latest request time, so it grows with users and holdings, not with events. A repeated
-request id is dropped; a request older than one that arrived before it is rejected as ``late``;
-every other request is decided as in the batch settlement. Decisions, ledger rows and rejected
-requests are written per micro-batch, replacing their own batch on a replay.
+user in a stateful processor. Opening cash and holdings are its initial state: they are loaded once,
+with the first micro-batch, and never joined again. The state holds the user's cash, shares by
+symbol, latest request id and latest request time, so it grows with users and holdings, not with
+events; it is read and written once per user and micro-batch. A repeated request id is dropped; a
+request older than one that arrived before it is rejected as ``late``; every other request is
+decided as in the batch settlement. Decisions, ledger rows and rejected requests are written per
+micro-batch, replacing their own batch on a replay.
 """
 
 from __future__ import annotations
 
-import json
+import pickle
+from collections import defaultdict
 from collections.abc import Iterator
-from decimal import Decimal
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from sparkfolio.functions import normalize_symbol, whole_number
 from sparkfolio.operators.sequence import dense_ids
-from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide, decision_frame
+from sparkfolio.operators.settlement import DECISION_FIELDS, DECISION_SCHEMA, decide
 from sparkfolio.plans.brokerage import BUY_LABEL, SELL_LABEL, holdings
 from sparkfolio.session import checkpoint_root, new_output_dir, ship_package
 from sparkfolio.sources.payloads import quotes
 from sparkfolio.sources.tables import read_table
-from sparkfolio.streaming.common import read_batches, run_to_end, stream_table, write_batch
+from sparkfolio.streaming.common import read_batches, run_to_end, start_with, stream_table, write_batch
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("cash", T.StringType()),
-    T.StructField("holdings", T.StringType()),
-    T.StructField("max_request_id", T.LongType()),
-    T.StructField("max_ts", T.StringType()),
-])
+#: Keeps large state on disk and is what stateful processors need.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+#: Rows of one user that are sorted in memory; a longer backlog is set aside in stretches of request ids.
+HELD_ROWS = 20_000
+STRETCH = 4096
+Decision = Row(*DECISION_SCHEMA.names)
+PRICED_COLUMNS = ["request_id", "user_id", "ts", "side", "symbol", "shares", "price", "company_name"]
 
 
 def quote_intervals(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,12 +54,11 @@ def quote_intervals(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bounded, newest
 
 
-def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
-                          payloads: DataFrame) -> DataFrame:
-    """Requests with the quote valid at their time, opening cash and opening holding.
+def priced_request_stream(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Requests with the quote valid at their time.
 
-    The static sides (quote intervals, opening holdings) are derived once and checkpointed, so
-    micro-batches join stored tables instead of re-parsing responses and re-summing the ledger.
+    The quote intervals are derived once and checkpointed, so micro-batches join a stored table
+    instead of parsing responses again.
     """
     checkpoint_root(payloads.sparkSession)
     bounded, newest = (t.checkpoint() for t in quote_intervals(payloads))
@@ -67,57 +69,83 @@ def priced_request_stream(requests: DataFrame, accounts: DataFrame, trades: Data
     joined = (r.join(b, (r.symbol == b.b_symbol) & (r.day == b.b_day) & (b.b_fetched_at <= r.ts)
                      & (r.ts < b.b_valid_to), "left")
               .join(n, (F.col("symbol") == n.n_symbol) & (n.n_fetched_at <= F.col("ts")), "left"))
-    priced = joined.select("request_id", "user_id", "ts", "side", "symbol", "shares",
-                           F.coalesce("b_price", "n_price").alias("price"),
-                           F.coalesce("b_name", "n_name").alias("company_name"))
-    cash = accounts.select("user_id", F.col("cash").alias("init_cash"))
-    opening = holdings(trades).select("user_id", "symbol", F.col("shares").cast("decimal(19,0)").alias("init_position")).checkpoint()
-    return priced.join(cash, "user_id", "left").join(opening, ["user_id", "symbol"], "left")
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
-
-
-def settle_user(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Decide one user's new requests of a micro-batch in arrival order, carrying the state."""
-    rows = pd.concat(list(pdfs)).sort_values("request_id")
-    if state.exists:
-        cash_text, holdings_text, max_rid, max_ts_text = state.get
-        cash = None if cash_text is None else Decimal(cash_text)
-        held = json.loads(holdings_text)
-        max_ts = None if max_ts_text is None else pd.Timestamp(max_ts_text)
-    else:
-        first = _none(rows.iloc[0]["init_cash"])
-        cash, held, max_rid, max_ts = first, {}, None, None
-    out = []
-    for r in rows.itertuples(index=False):
-        if max_rid is not None and r.request_id <= max_rid:
-            continue
-        max_rid = int(r.request_id)
-        symbol = _none(r.symbol)
-        shares = _none(r.shares)
-        shares = None if shares is None else int(shares)
-        if symbol and symbol not in held:
-            init = _none(r.init_position)
-            held[symbol] = 0 if init is None else int(init)
-        position = held.get(symbol, 0) if symbol else 0
-        if max_ts is not None and r.ts < max_ts:
-            out.append((r.request_id, r.user_id, r.ts, r.side, symbol, shares, None, "rejected", "late",
-                        cash, position if symbol else None, None))
-            continue
-        max_ts = r.ts
-        price = _none(r.price)
-        reason, cash, position = decide(r.side, symbol, shares, price, cash, position)
-        if symbol:
-            held[symbol] = position
-        out.append((r.request_id, r.user_id, r.ts, r.side, symbol, shares, price,
-                    "accepted" if reason is None else "rejected", reason, cash,
-                    position if symbol else None, _none(r.company_name)))
-    state.update((None if cash is None else str(cash), json.dumps(held), max_rid,
-                  None if max_ts is None else str(max_ts)))
-    if out:
-        yield decision_frame(out)
+    return joined.select("request_id", "user_id", "ts", "side", "symbol", "shares",
+                         F.coalesce("b_price", "n_price").alias("price"), F.coalesce("b_name", "n_name").alias("company_name"))
+
+
+def opening_state(accounts: DataFrame, trades: DataFrame) -> DataFrame:
+    """One row per user: ``cash`` and ``held``, the shares of each symbol. Users may lack an account."""
+    held = (holdings(trades).groupBy("user_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("symbol", F.col("shares").cast("bigint")))).alias("held")))
+    return accounts.select("user_id", "cash").join(held, "user_id", "full")
+
+
+class UserSettlement(StatefulProcessor):
+    """Decides each user's new requests of a micro-batch in arrival order.
+
+    Up to ``held_rows`` of them are sorted in memory.
+    """
+
+    def __init__(self, held_rows: int = HELD_ROWS):
+        self.held_rows = held_rows
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", "cash decimal(18,4), last_request bigint, last_ts timestamp_ntz, held map<string,bigint>")
+        self.waiting = handle.getMapState("waiting", "stretch bigint, part int", "rows binary")
+
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        self.state.update((initialState["cash"], None, None, initialState["held"] or {}))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        parts: dict[int, int] = {}
+        recent: list[Row] = []
+        for row in rows:
+            recent.append(row)
+            if len(recent) > self.held_rows:
+                self._set_aside(recent, parts)
+                recent = []
+        if not parts:
+            yield from self._decide(recent)
+            return
+        self._set_aside(recent, parts)
+        for stretch in sorted(parts):
+            own = [(stretch, k) for k in range(parts[stretch])]
+            yield from self._decide([row for k in own for row in pickle.loads(self.waiting.getValue(k)[0])])
+            for k in own:
+                self.waiting.removeKey(k)
+
+    def _set_aside(self, rows: list[Row], parts: dict[int, int]) -> None:
+        by_stretch = defaultdict(list)
+        for row in rows:
+            by_stretch[row["request_id"] // STRETCH].append(row)
+        for stretch, own in by_stretch.items():
+            part = parts.get(stretch, 0)
+            self.waiting.updateValue((stretch, part), (pickle.dumps(own),))
+            parts[stretch] = part + 1
+
+    def _decide(self, rows: list[Row]) -> Iterator[Row]:
+        cash, last_id, last_ts, held = self.state.get() or (None, None, None, {})
+        held = dict(held or {})
+        for r in sorted(rows, key=itemgetter("request_id")):
+            request_id, user_id, ts, side, symbol, shares, price, company = (r[c] for c in PRICED_COLUMNS)
+            if last_id is not None and request_id <= last_id:
+                continue
+            last_id = request_id
+            shares = None if shares is None else int(shares)
+            position = held.get(symbol, 0) if symbol else None
+            if last_ts is not None and ts < last_ts:
+                yield Decision(request_id, user_id, ts, side, symbol, shares, None, "rejected", "late", cash, position, None)
+                continue
+            last_ts = ts
+            reason, cash, after = decide(side, symbol, shares, price, cash, position or 0)
+            if symbol and reason is None:
+                held[symbol] = position = after
+            yield Decision(request_id, user_id, ts, side, symbol, shares, price, "accepted" if reason is None else "rejected",
+                      reason, cash, position, company)
+        self.state.update((cash, last_id, last_ts, held))
+
+    def close(self) -> None:
+        pass
 
 
 def _handle(trades: DataFrame, output: str):
@@ -144,13 +172,15 @@ def _handle(trades: DataFrame, output: str):
 
 
 def start_stream_settlement(requests: DataFrame, accounts: DataFrame, trades: DataFrame, payloads: DataFrame,
-                            output: str, checkpoint: str):
-    ship_package(payloads.sparkSession)
-    priced = priced_request_stream(requests, accounts, trades, payloads)
-    decided = priced.groupBy("user_id").applyInPandasWithState(
-        settle_user, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return (decided.writeStream.outputMode("append").foreachBatch(_handle(trades, output))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+                            output: str, checkpoint: str, held_rows: int = HELD_ROWS):
+    """Start the query; ``accounts`` and ``trades`` give the opening state and are read with the first batch only."""
+    spark = payloads.sparkSession
+    ship_package(spark)
+    decided = priced_request_stream(requests, payloads).groupBy("user_id").transformWithState(
+        UserSettlement(held_rows), DECISION_SCHEMA, "append", "None", initialState=opening_state(accounts, trades).groupBy("user_id"))
+    writer = (decided.writeStream.outputMode("append").foreachBatch(_handle(trades, output))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    return start_with(spark, writer, *STATE_STORE)
 
 
 def read_stream_decisions(spark: SparkSession, output: str) -> DataFrame:

@@ -46,7 +46,7 @@ def release(files, upto):
             files[i] = final
 
 
-def run_in_two_parts(spark, df, order, start, parts=6):
+def run_in_two_parts(spark, df, order, start, parts=4):
     """Stream ``df`` file by file: first half, stop, then the rest from the same checkpoint."""
     src, files = split_into_files(spark, df, order, parts)
     out = tempfile.mkdtemp(prefix="stream-out-")
@@ -148,9 +148,11 @@ def streamed_settlement(requests, accounts, trades, payloads):
     return result
 
 
-def test_settlement_stream_matches_arrival_order(spark, read):
+@pytest.mark.parametrize("held_rows", [settlement.HELD_ROWS, 5])
+def test_settlement_stream_matches_arrival_order(spark, read, held_rows):
+    """With five rows in memory, every longer backlog is sorted through the state."""
     start = lambda s, out, ck: settlement.start_stream_settlement(s, read("accounts"), read("trades"),
-                                                                  read("api_payloads"), out, ck)
+                                                                  read("api_payloads"), out, ck, held_rows)
     out = run_in_two_parts(spark, read("trade_requests"), "request_id", start)
     got = settlement.read_stream_decisions(spark, out).collect()
     want = streamed_settlement(read("trade_requests").collect(), read("accounts").collect(),
