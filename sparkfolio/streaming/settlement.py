@@ -94,7 +94,7 @@ class UserSettlement(StatefulProcessor):
         self.waiting = handle.getMapState("waiting", "stretch bigint, part int", "rows binary")
 
     def handleInitialState(self, key, initialState: Row, timerValues) -> None:
-        self.state.update((initialState["cash"], None, None, initialState["held"] or {}))
+        self.state.update((initialState["cash"], None, None, dict(initialState["held"] or ())))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         parts: dict[int, int] = {}
@@ -125,7 +125,7 @@ class UserSettlement(StatefulProcessor):
 
     def _decide(self, rows: list[Row]) -> Iterator[Row]:
         cash, last_id, last_ts, held = self.state.get() or (None, None, None, {})
-        held = dict(held or {})
+        held, out = dict(held), []
         for r in sorted(rows, key=itemgetter("request_id")):
             request_id, user_id, ts, side, symbol, shares, price, company = (r[c] for c in PRICED_COLUMNS)
             if last_id is not None and request_id <= last_id:
@@ -134,15 +134,16 @@ class UserSettlement(StatefulProcessor):
             shares = None if shares is None else int(shares)
             position = held.get(symbol, 0) if symbol else None
             if last_ts is not None and ts < last_ts:
-                yield Decision(request_id, user_id, ts, side, symbol, shares, None, "rejected", "late", cash, position, None)
+                out.append(Decision(request_id, user_id, ts, side, symbol, shares, None, "rejected", "late", cash, position, None))
                 continue
             last_ts = ts
             reason, cash, after = decide(side, symbol, shares, price, cash, position or 0)
             if symbol and reason is None:
                 held[symbol] = position = after
-            yield Decision(request_id, user_id, ts, side, symbol, shares, price, "accepted" if reason is None else "rejected",
-                      reason, cash, position, company)
+            out.append(Decision(request_id, user_id, ts, side, symbol, shares, price,
+                                "accepted" if reason is None else "rejected", reason, cash, position, company))
         self.state.update((cash, last_id, last_ts, held))
+        yield from out
 
     def close(self) -> None:
         pass
