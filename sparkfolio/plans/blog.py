@@ -9,7 +9,7 @@ plus one, so created ids are a dense sequence over the valid creates in that ord
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import date_label, parse_date_label
@@ -172,6 +172,15 @@ def apply_post_changes(changes: DataFrame, accounts: DataFrame, blog_posts: Data
     acts = (checked.where(F.col("action").isin("edit", "delete"))
             .select(F.col("post_id").alias("id"), "action", F.struct("ts", "change_id").alias("__at"),
                     *[F.col(c).alias(f"__{c}") for c in CONTENT]))
+    return merge_acts(posts, acts, clean_html("__body"))
+
+
+def merge_acts(posts: DataFrame, acts: DataFrame, body: Column) -> DataFrame:
+    """Posts after their deletes and latest edits.
+
+    ``posts`` has ``__born``, the time and change that created a post (null for stored ones); ``acts`` has
+    ``id``, ``action``, its time and change as ``__at``, and the new content, of which ``body`` is the edited body.
+    """
     alive = posts.select("id", "__born")
     applicable = acts.join(alive, "id").where(F.col("__born").isNull() | (F.col("__at") > F.col("__born")))
     deleted = applicable.where(F.col("action") == "delete").select("id").distinct()
@@ -182,7 +191,7 @@ def apply_post_changes(changes: DataFrame, accounts: DataFrame, blog_posts: Data
     return survivors.select(
         "id", "user_name",
         *[F.when(edited, F.col(f"__{c}")).otherwise(F.col(c)).alias(c) for c in ["title", "subtitle", "img_url"]],
-        F.when(edited, clean_html("__body")).otherwise(F.col("body")).alias("body"),
+        F.when(edited, body).otherwise(F.col("body")).alias("body"),
         "timestamp")
 
 

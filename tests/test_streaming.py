@@ -93,13 +93,38 @@ def test_coverage_equals_batch(spark, read):
 
 
 def test_posts_equal_batch(spark, read):
-    start = lambda s, out, ck: posts.start_stream_post_changes(s, read("blog_posts"), read("accounts"), out, ck)
+    start = lambda s, out, ck: posts.start_stream_post_changes(s, read("blog_posts"), read("accounts"), out, ck, 16)
     out = run_in_two_parts(spark, read("post_changes"), "change_id", start)
-    got = posts.read_stream_posts(spark, out)
+    got = posts.read_stream_posts(spark, out, read("blog_posts"), 16)
     want = blog.apply_post_changes(read("post_changes"), read("accounts"), read("blog_posts"))
     assert rows(got, want.columns) == rows(want, want.columns)
 
 
+def test_posts_touch_few_spans_and_may_all_go(spark, tmp_path):
+    """Made-up posts: one edit rewrites one span, a late create moves the ids after it, then all posts go."""
+    stored = spark.createDataFrame([(k, "ann", "T", "S", "https://a.example/i.png", "B", "01 May, 2020") for k in range(1, 41)],
+                                   "id bigint, user_name string, title string, subtitle string, img_url string, body string, timestamp string")
+    accounts = spark.createDataFrame([(1, "ann")], "user_id bigint, username string")
+    text = ("new", "S", "https://a.example/i.png", "B")
+    none = (None,) * 4
+    files = [[(1, datetime(2024, 1, 5), "edit", 12, 1, *text)],
+             [(2, datetime(2024, 1, 6), "create", None, 1, "second", *text[1:])],
+             [(3, datetime(2024, 1, 4), "create", None, 1, "first", *text[1:]), (2, datetime(2024, 1, 6), "create", None, 1, "second", *text[1:])],
+             [(10 + k, datetime(2024, 2, 1), "delete", k, 1, *none) for k in range(1, 43)]]
+    schema = "change_id bigint, ts timestamp_ntz, action string, post_id bigint, user_id bigint, title string, subtitle string, img_url string, body string"
+    out, seen = str(tmp_path / "out"), []
+    for changes in files:
+        spark.createDataFrame(changes, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = stream_files(spark, str(tmp_path / "in"), spark.createDataFrame([], schema).schema)
+        run_to_end(posts.start_stream_post_changes(stream, stored, accounts, out, f"{out}/_checkpoint", 10))
+        spans = sorted(r.span for r in spark.read.parquet(f"{out}/spans").where(f"batch_id = {len(seen)}").collect())
+        seen.append((spans, {r.id: r.title for r in posts.read_stream_posts(spark, out, stored, 10).collect()}))
+    assert seen[0][0] == [1] and seen[0][1][12] == "new" and len(seen[0][1]) == 40
+    assert seen[1][0] == [4] and seen[1][1][41] == "second"
+    assert seen[2][0] == [4] and (seen[2][1][41], seen[2][1][42]) == ("first", "second")
+    assert seen[3][1] == {}
+
+
 def streamed_settlement(requests, accounts, trades, payloads):
     """Arrival-order loop with the late rule, for comparison."""
     quotes = _usable_quotes(payloads)
