@@ -193,8 +193,7 @@ def test_settlement_stream_matches_arrival_order(spark, read, held_rows):
 
 
 def test_alert_stream_messages(spark, read):
-    start = lambda s, out, ck: alerts.start_stream_price_alerts(s, read("api_payloads"), out, ck)
-    out = run_in_two_parts(spark, read("api_payloads"), "fetch_id", start)
+    out = run_in_two_parts(spark, read("api_payloads"), "fetch_id", alerts.start_stream_price_alerts)
     got = alerts.read_alert_outbox(spark, out).collect()
     assert len(got) == len({(g.symbol, g.day, g.pos) for g in got})
     for g in got:
@@ -202,18 +201,20 @@ def test_alert_stream_messages(spark, read):
 
 
 def test_alerts_do_not_depend_on_batches(spark, tmp_path):
-    """Made-up responses: the middle day's close arrives last, and changes the move after it."""
+    """Made-up responses: the middle day's close arrives last, and changes the move after it. Of three news
+    responses, the one that was the latest when that close was fetched arrives after it."""
     body = lambda day, close: json.dumps({"Time Series (Daily)": {day: {"4. close": str(close)}}})
-    news = json.dumps({"articles": [{"title": "T", "description": "D"}]})
-    rows = [(1, "A", "news", news), (2, "A", "daily", body("2024-01-01", 100)), (3, "A", "daily", body("2024-01-03", 150)),
-            (4, "A", "daily", body("2024-01-02", 149))]
+    news = lambda title: json.dumps({"articles": [{"title": title, "description": "D &amp; E"}]})
+    rows = [(1, "A", "news", news("old")), (2, "A", "daily", body("2024-01-01", 100)), (3, "A", "daily", body("2024-01-03", 150)),
+            (5, "A", "daily", body("2024-01-02", 149)), (6, "A", "news", news("too new")), (4, "A", "news", news("right"))]
     payloads = spark.createDataFrame([(i, s, e, 200, datetime(2024, 1, 4, i), p) for i, s, e, p in rows],
                                      "fetch_id bigint, symbol string, endpoint string, status int, fetched_at timestamp_ntz, payload string")
-    for i in range(1, 5):
+    for i, *_ in rows:
         payloads.where(F.col("fetch_id") == i).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     for files in (None, 1):
         out = str(tmp_path / f"out-{files}")
         stream = stream_files(spark, str(tmp_path / "in"), payloads.schema, max_files_per_trigger=files)
-        run_to_end(alerts.start_stream_price_alerts(stream, payloads, out, f"{out}/_checkpoint"))
+        run_to_end(alerts.start_stream_price_alerts(stream, out, f"{out}/_checkpoint"))
         got = alerts.read_alert_outbox(spark, out).collect()
+        assert [r.message.split("\n")[1:] for r in got] == [["Headline: right. ", "Brief: D & E"]], files
         assert [(r.symbol, r.day.day, r.pos) for r in got] == [("A", 2, 0)], files
