@@ -16,8 +16,8 @@ DECIMAL_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+))\s*$"
 # A JSON number as printed by a JSON reader, with an exponent if it is very large or small.
 JSON_NUMBER_PATTERN = r"^\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 # A URL: letters, '://', dot-separated host labels ending in a label of letters, optional port
-# and path. Case is ignored.
-URL_PATTERN = r"(?i)^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/\S*)?$"
+# and path, which may hold spaces but no line break. Case is ignored.
+URL_PATTERN = r"(?i)^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/[^\n]*)?\z"
 # An email address: the part before '@', and one label of its host.
 EMAIL_NAME_PATTERN = r"^[A-Za-z0-9.!#$%&'*+/=?^_`{|}~-]+\z"
 HOST_LABEL_PATTERN = r"^[A-Za-z0-9]([A-Za-z0-9-]{0,61}[A-Za-z0-9])?\z"

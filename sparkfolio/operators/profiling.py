@@ -6,6 +6,7 @@ with ``explode`` inside Spark, so nothing is gathered on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,9 @@ def present(field: T.StructField) -> Column:
     return c.isNotNull()
 
 
-def null_mask(df: DataFrame) -> DataFrame:
-    """A boolean per cell: True where the value is missing (NULL or NaN)."""
-    return df.select(*[(~present(f)).alias(f.name) for f in df.schema.fields])
+def null_mask(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A boolean per cell: True where the value is missing (NULL or NaN). Columns in ``keep`` stay as they are."""
+    return df.select(*[F.col(f"`{f.name}`") if f.name in keep else (~present(f)).alias(f.name) for f in df.schema.fields])
 
 
 def drop_missing(df: DataFrame) -> DataFrame:

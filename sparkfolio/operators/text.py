@@ -44,6 +44,7 @@ class _Cleaner(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=False)
         self.out: list[str] = []
+        self.open: list[str] = []
 
     def _attrs(self, tag, attrs):
         allowed = ALLOWED_ATTRIBUTES.get(tag, frozenset())
@@ -60,6 +61,8 @@ class _Cleaner(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ALLOWED_TAGS:
             self.out.append(f"<{tag}{self._attrs(tag, attrs)}>")
+            if tag not in VOID_TAGS:
+                self.open.append(tag)
 
     def handle_startendtag(self, tag, attrs):
         if tag in ALLOWED_TAGS:
@@ -67,8 +70,15 @@ class _Cleaner(HTMLParser):
                             else f"<{tag}{self._attrs(tag, attrs)}></{tag}>")
 
     def handle_endtag(self, tag):
-        if tag in ALLOWED_TAGS and tag not in VOID_TAGS:
-            self.out.append(f"</{tag}>")
+        if tag in self.open:
+            while self.close_last() != tag:
+                pass
+
+    def close_last(self) -> str:
+        """Close the element opened last and return its tag."""
+        tag = self.open.pop()
+        self.out.append(f"</{tag}>")
+        return tag
 
     def handle_data(self, data):
         self.out.append(html.escape(data, quote=False))
@@ -94,7 +104,10 @@ class _Cleaner(HTMLParser):
 
 def clean_html_text(text: str | None) -> str | None:
     """Keep allow-listed tags and attributes; drop comments, event attributes and unsafe URLs;
-    escape stray markup characters. Text inside removed tags is kept as text."""
+    escape stray markup characters. Text inside removed tags is kept as text.
+
+    Tags match in the result: a closing tag also closes what was opened since, one without an opening tag
+    goes, and what is still open at the end is closed. Cleaning the result again changes nothing."""
     if text is None:
         return None
     cleaner = _Cleaner()
@@ -102,6 +115,8 @@ def clean_html_text(text: str | None) -> str | None:
     cleaner.close()
     if cleaner.rawdata:
         cleaner.out.append(html.escape(cleaner.rawdata, quote=False))
+    while cleaner.open:
+        cleaner.close_last()
     return "".join(cleaner.out)
 
 

@@ -66,7 +66,7 @@ def validate_post_changes_job(spark: SparkSession, folder: str, output: str | No
 
 
 _BLANK = r"({0} IS NULL OR NOT regexp_matches({0}, '\S'))"
-_URL = r"regexp_matches({0}, '^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/\S*)?$', 'i')"
+_URL = r"regexp_matches({0}, '^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/[^\n]*)?$', 'i')"
 
 VALIDATE_POST_CHANGES_SQL = r"""
 WITH c AS (SELECT DISTINCT * FROM post_changes),

@@ -26,6 +26,7 @@ from sparkfolio.sources.sinks import stage_table, write_snapshot
 from sparkfolio.sources.tables import read_table
 
 COVERAGE_VIEW = "percent_population_vaccinated"
+STORED_COVERAGE_VIEW = "PercentPopulationVaccinated"
 
 
 def countries(cases: DataFrame) -> DataFrame:
@@ -94,6 +95,41 @@ FROM r
 """
 
 
+STORED_COVERAGE_SQL = "SELECT continent, location, date, population, new_vaccinations, rolling_num_vac FROM (" \
+    + VACCINATION_COVERAGE_SQL + ") coverage"
+
+
+def store_coverage_view(spark: SparkSession, cases: str, vaccinations: str, name: str = STORED_COVERAGE_VIEW) -> DataFrame:
+    """Create or replace the permanent view ``name`` over two catalog tables, and read it by name.
+
+    The view stores the query: it shows later changes of the tables, and other sessions of the
+    same catalog can read it. Give table names with their database, so that temporary views of
+    the same name do not get in the way.
+    """
+    spark.sql(rf"""
+        CREATE OR REPLACE VIEW {name} AS
+        WITH latest AS (
+          SELECT location, date, max_by(new_vaccinations, loaded_at) AS doses FROM {vaccinations} GROUP BY location, date
+        ), days AS (
+          SELECT c.continent, c.location, c.date, c.population,
+                 try_cast(regexp_extract(v.doses, r'^\s*([+-]?[0-9]+)\s*$', 1) AS bigint) AS new_vaccinations
+          FROM {cases} c JOIN latest v ON c.location = v.location AND c.date = v.date WHERE c.continent IS NOT NULL
+        )
+        SELECT *, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date) AS rolling_num_vac FROM days""")
+    return spark.table(name)
+
+
+def stored_coverage_view_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Put both panels into catalog tables at a new place and save the coverage query over them as a view."""
+    out, database = output or new_output_dir(spark, "coverage-tables"), spark.catalog.currentDatabase()
+    names = []
+    for table in ("covid_cases", "covid_vaccinations"):
+        panel = read_table(spark, folder, table)
+        names.append(f"{database}.coverage_view_{table}")
+        stage_table(panel, names[-1], ", ".join(f"{c} {t}" for c, t in panel.dtypes), f"{out}/{table}")
+    return store_coverage_view(spark, *names, f"{database}.{STORED_COVERAGE_VIEW}")
+
+
 def death_rate_by_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Cases, deaths and deaths per hundred cases at each ten points of vaccination coverage.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.operators.aggregates import group_count
+from sparkfolio.operators.profiling import null_mask
 from sparkfolio.operators.relational import top_n_per_key
 from sparkfolio.sources.files import read_csv_inferred
 from sparkfolio.sources.tables import read_table
@@ -167,6 +168,18 @@ FROM (SELECT unnest([43, 8])::BIGINT AS row_id) l LEFT JOIN (
 """
 
 
+def salary_missing_cells(salaries: DataFrame) -> DataFrame:
+    """For every survey row, which of its cells are missing (NULL or NaN)."""
+    return null_mask(salaries, keep=["row_id"])
+
+
+SALARY_MISSING_CELLS_SQL = """
+SELECT row_id, major IS NULL AS major, """ + ", ".join(
+    f"{c} IS NULL OR isnan({c}) AS {c}" for c in ("start_median", "mid_median", "mid_p10", "mid_p25", "mid_p75", "mid_p90")) + """,
+       major_group IS NULL AS major_group FROM major_salaries
+"""
+
+
 def _salaries(spark, folder):
     return read_table(spark, folder, "major_salaries")
 
@@ -193,3 +206,7 @@ def salary_group_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def salary_row_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     return salary_row_lookup(_salaries(spark, folder))
+
+
+def salary_missing_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_missing_cells(_salaries(spark, folder))

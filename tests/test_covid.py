@@ -27,6 +27,7 @@ SQL_CHECKED = [
     (covid.case_total_consistency_job, covid.CASE_TOTAL_CONSISTENCY_SQL),
     (covid.rolling_weekly_cases_job, covid.ROLLING_WEEKLY_CASES_SQL),
     (covid.continent_daily_vaccinations_job, covid.CONTINENT_DAILY_VACCINATIONS_SQL),
+    (covid.stored_coverage_view_job, covid.STORED_COVERAGE_SQL),
     (covid.vaccination_load_dedupe_job, covid.VACCINATION_LOAD_DEDUPE_SQL),
 ]
 
@@ -84,3 +85,15 @@ def test_continent_income_split_world_matches(spark, small):
     world_days = cases.where("location = 'World'").count()
     assert out.where("kind = 'world_vs_countries'").count() == world_days
     assert out.where(F.col("date") < dt.date(1900, 1, 1)).count() == 0
+
+
+def test_stored_view_is_permanent_and_shows_changed_tables(spark, small):
+    for _ in range(2):
+        before = covid.stored_coverage_view_job(spark, small).count()
+    found = [v for v in spark.sql("SHOW VIEWS").collect() if v.viewName.lower() == covid.STORED_COVERAGE_VIEW.lower()]
+    assert [v.isTemporary for v in found] == [False]
+    spark.sql("INSERT INTO coverage_view_covid_cases SELECT 'X', 'Europe', 'Nowhere', DATE'2030-01-01', 10, 1, 1, '0', '0', 0")
+    spark.sql("""INSERT INTO coverage_view_covid_vaccinations
+                 SELECT 'X', 'Europe', 'Nowhere', DATE'2030-01-01', '7', '7', 7, TIMESTAMP_NTZ'2030-01-02 00:00:00'""")
+    changed = spark.newSession().table(covid.STORED_COVERAGE_VIEW)
+    assert changed.count() == before + 1 and changed.where("location = 'Nowhere'").first().rolling_num_vac == 7

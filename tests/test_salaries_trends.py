@@ -14,6 +14,7 @@ SQL_CHECKED = [
     (salaries.salary_extremes_job, salaries.SALARY_EXTREMES_SQL),
     (salaries.salary_arg_extremes_job, salaries.SALARY_ARG_EXTREMES_SQL),
     (salaries.salary_group_stats_job, salaries.SALARY_GROUP_STATS_SQL),
+    (salaries.salary_missing_cells_job, salaries.SALARY_MISSING_CELLS_SQL),
     (trends.smoothed_trends_job, trends.SMOOTHED_TRENDS_SQL),
     (trends.tag_post_totals_job, trends.TAG_POST_TOTALS_SQL),
     (trends.tag_posts_first_last_job, trends.TAG_POSTS_FIRST_LAST_SQL),
