@@ -5,7 +5,8 @@ A rejected request leaves the balance unchanged, so acceptance cannot be compute
 sum; it is a fold over each user's requests in time order. Users are independent, so the fold
 runs on user-partitioned, time-sorted rows with ``mapInPandas``: each task walks its rows in
 Arrow batches and keeps only the current user's cash and holdings, so memory stays bounded even
-for a user with a very large share of the requests.
+for a user with a very large share of the requests. Such a user's requests are cut into stretches,
+whose entry balances are worked out first (see ``stretches``), so that they spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfolio.session import ship_package
+from sparkfolio.operators.stretches import CASH, entry_balances
+from sparkfolio.session import ship_package, store
 
 # Reasons, in the order they are checked for each side.
 BUY_CHECKS = ["missing_symbol", "unknown_symbol", "not_integer", "not_positive", "insufficient_cash"]
@@ -89,13 +91,13 @@ def decision_frame(rows: list[tuple]) -> pd.DataFrame:
 # Row kinds of the settlement input, in the order they sort within a user.
 ACCOUNT, HOLDING, REQUEST = 0, 1, 2
 INPUT_COLUMNS = ["kind", "user_id", "request_id", "ts", "side", "symbol", "shares", "price", "company_name",
-                 "cash", "position"]
+                 "cash", "position", "stretch"]
 
 
 def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold over rows sorted by (user_id, kind, ts, request_id), one user's state at a time.
+    """Fold over rows sorted by (user_id, stretch, kind, ts, request_id), one user's state at a time.
 
-    A user's rows start with its account row (opening cash) and its holding rows (opening
+    The rows of a user's stretch start with its account row (opening cash) and its holding rows (opening
     position per symbol), then its requests. Repeated deliveries of a request sort next to
     each other and are decided once.
     """
@@ -106,8 +108,8 @@ def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for r in batch.itertuples(index=False):
-            if r.user_id != user:
-                user, cash, holdings, last_request = r.user_id, None, {}, None
+            if (r.user_id, r.stretch) != user:
+                user, cash, holdings, last_request = (r.user_id, r.stretch), None, {}, None
             if r.kind == ACCOUNT:
                 cash = _none(r.cash)
                 continue
@@ -132,13 +134,15 @@ def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
-           partitions: int | None = None) -> DataFrame:
+           partitions: int | None = None, busy: DataFrame | None = None) -> DataFrame:
     """Run the fold.
 
     ``requests``: request_id, user_id, ts, side, symbol, shares (bigint), price (decimal) and
     company_name; repeated deliveries may be present. ``accounts``: user_id and cash.
     ``holdings``: user_id, symbol and position (opening net shares). The three are unioned and
     shuffled by user once; no join is needed to bring a user's opening state to its requests.
+    ``busy`` names the days of users whose requests are to be spread over tasks (see ``busy_days``);
+    the decisions are the same without it.
     """
     spark = requests.sparkSession
     ship_package(spark)
@@ -146,14 +150,29 @@ def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
     typed = {f.name: f.dataType for f in DECISION_SCHEMA.fields}
     # Share counts travel as decimals, which pandas keeps exact beside missing values.
     typed.update({"kind": T.IntegerType(), "cash": T.DecimalType(18, 4), "shares": T.DecimalType(19, 0),
-                  "position": T.DecimalType(19, 0)})
+                  "position": T.DecimalType(19, 0), "stretch": T.LongType()})
 
     def shaped(df: DataFrame, kind: int) -> DataFrame:
         return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c)
                            for c in INPUT_COLUMNS if c != "kind"], F.lit(kind).alias("kind"))
 
-    rows = (shaped(accounts.select("user_id", "cash"), ACCOUNT)
-            .unionByName(shaped(holdings.select("user_id", "symbol", "position"), HOLDING))
-            .unionByName(shaped(requests, REQUEST)))
-    ordered = rows.repartition(n, "user_id").sortWithinPartitions("user_id", "kind", "ts", "request_id")
-    return ordered.mapInPandas(settle_sorted, DECISION_SCHEMA)
+    def arranged(rows: DataFrame, *order: str) -> DataFrame:
+        return rows.repartition(n, "user_id", "stretch").sortWithinPartitions("user_id", "stretch", *order, "ts", "request_id")
+
+    accounts = accounts.select("user_id", "cash", F.lit(0).alias("stretch"))
+    holdings = holdings.select("user_id", "symbol", "position", F.lit(0).alias("stretch"))
+    requests = requests.withColumn("stretch", F.lit(0))
+    busy = None if busy is None else store(busy, "busy-days")
+    if busy is not None and not busy.isEmpty():
+        requests = (requests.drop("stretch").withColumn("day", F.to_date("ts")).join(busy, ["user_id", "day"], "left")
+                    .withColumn("stretch", F.coalesce("stretch", F.lit(0))))
+        users = busy.select("user_id").distinct()
+        opening = accounts.select("user_id", F.lit(CASH).alias("name"), F.col("cash").cast("decimal(38,4)").alias("value")).unionByName(
+            holdings.select("user_id", F.col("symbol").alias("name"), F.col("position").cast("decimal(38,4)").alias("value")))
+        entries = entry_balances(requests.join(users, "user_id", "left_semi"), opening.join(users, "user_id", "left_semi"), arranged)
+        accounts = accounts.join(users, "user_id", "left_anti").unionByName(
+            entries.where(F.col("name") == CASH).select("user_id", F.col("value").cast("decimal(18,4)").alias("cash"), "stretch"))
+        holdings = holdings.join(users, "user_id", "left_anti").unionByName(
+            entries.where(F.col("name") != CASH).select("user_id", F.col("name").alias("symbol"), F.col("value").cast("bigint").alias("position"), "stretch"))
+    rows = shaped(accounts, ACCOUNT).unionByName(shaped(holdings, HOLDING)).unionByName(shaped(requests, REQUEST))
+    return arranged(rows, "kind").mapInPandas(settle_sorted, DECISION_SCHEMA)

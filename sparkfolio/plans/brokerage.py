@@ -15,6 +15,7 @@ from sparkfolio.operators.asof import asof_join, day_chunk
 from sparkfolio.operators.relational import first_per_key, top_n_per_key
 from sparkfolio.operators.sequence import dense_ids
 from sparkfolio.operators.settlement import DECISION_FIELDS, settle
+from sparkfolio.operators.stretches import STRETCH_ROWS, busy_days
 from sparkfolio.plans.market import (
     DAILY_CLOSES_SQL,
     QUOTE_SNAPSHOT_SQL,
@@ -97,12 +98,12 @@ def priced_requests(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def settle_trades(requests: DataFrame, accounts: DataFrame, trades: DataFrame,
-                  payloads: DataFrame) -> DataFrame:
+                  payloads: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Decide every request in (ts, request_id) order per user; one row per request_id with the
     decision, the reason and the user's cash and position after it (plus the quote's company
-    name, used for the ledger)."""
+    name, used for the ledger). A user with more than ``stretch_rows`` requests is spread over tasks."""
     opening = holdings(trades).select("user_id", "symbol", F.col("shares").alias("position"))
-    return settle(priced_requests(requests, payloads), accounts, opening)
+    return settle(priced_requests(requests, payloads), accounts, opening, busy=busy_days(requests, stretch_rows))
 
 
 def ledger_rows(decisions: DataFrame, trades: DataFrame) -> DataFrame:

@@ -109,12 +109,14 @@ def brute_force_settlement(requests, accounts, trades, payloads):
     return result
 
 
+@pytest.mark.parametrize("stretch_rows", [brokerage.STRETCH_ROWS, 200])
 @pytest.mark.parametrize("copy", ["small", "odd"])
-def test_settlement_matches_brute_force(spark, copy, request):
+def test_settlement_matches_brute_force(spark, copy, stretch_rows, request):
+    """With 200 rows to a stretch, the busiest user's requests are decided in several tasks."""
     folder = request.getfixturevalue(copy)
     read = lambda t: spark.read.parquet(f"{folder}/{t}.parquet")
     decisions = brokerage.settle_trades(read("trade_requests"), read("accounts"), read("trades"),
-                                        read("api_payloads")).collect()
+                                        read("api_payloads"), stretch_rows).collect()
     want = brute_force_settlement(read("trade_requests").collect(), read("accounts").collect(),
                                   read("trades").collect(), read("api_payloads").collect())
     assert len(decisions) == len(want)
