@@ -57,9 +57,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = benchmark_overlaps(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold an item of the ``benchmark`` table, also those without an id."""
+    leaks = benchmark_overlaps(docs, read_table(spark, folder, "benchmark")).select("row_key").distinct()
+    return docs.join(leaks, F.xxhash64("doc_id", "text") == F.col("row_key"), "left_anti").select(docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
