@@ -194,6 +194,14 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert decontaminate.benchmark_overlaps(docs, bench, broadcast_rows=0).count() == 2
 
 
+def test_leaked_documents_go_row_by_row(spark, tmp_path):
+    item = sentence(500, 30)
+    spark.createDataFrame([(7, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{sentence(1)} {item}"), (1, f"{item} {sentence(2)}"), (1, sentence(3)), (2, None), (None, sentence(4))]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[2:], key=str)
+
+
 def test_vector_links_match_brute_force(spark):
     r = np.random.default_rng(0)
     centre = r.normal(size=(6, 12))
