@@ -27,7 +27,7 @@ def test_matches_sql(spark, job, sql, copy, request):
     assert_same_rows(job(spark, folder), folder, sql)
 
 
-URL = re.compile(r"^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/\S*)?$", re.I)
+URL = re.compile(r"^[a-z]+://([a-z0-9-]+[.])+[a-z]+(:[0-9]+)?(/[^\n]*)?$", re.I)
 
 
 def _blank(v):
