@@ -157,7 +157,8 @@ def with_language(docs: DataFrame, identify: Callable, name: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang", "score"])
 
-    return docs.withColumn(name, F.arrow_udf(predict, PREDICTION)("text"))
+    # Marked as nondeterministic, so that a filter on the result does not run it a second time in workers of its own.
+    return docs.withColumn(name, F.arrow_udf(predict, PREDICTION).asNondeterministic()("text"))
 
 
 def predicted_languages_job(spark: SparkSession, folder: str) -> DataFrame:
