@@ -62,7 +62,9 @@ def smoothed_trends(posts: DataFrame, window: int = 6) -> DataFrame:
     tags = cells.select("tag").distinct()
     grid = (tags.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(max(n_months - 1, 0)))))
             .where(F.lit(n_months) > 0)
-            .join(numbered, "__i"))
+            .join(numbered, "__i")
+            # The few tasks that list the tags would otherwise sort the whole grid.
+            .repartition("date", "tag"))
     filled = (grid.join(cells, ["date", "tag"], "left")
               .withColumn("posts", F.coalesce("posts", F.lit(0)).cast("bigint")))
     smoothed = rolling_mean_rows(filled, ["tag"], "__i", "posts", "rolling_mean", window)

@@ -45,3 +45,10 @@ def test_cleaning_and_trends_stay_in_the_jvm(spark, small):
     posts = spark.read.parquet(f"{small}/tag_posts.parquet")
     plan = physical(trends.tag_share_by_month(posts))
     assert "Python" not in plan
+
+
+def test_month_grid_is_dealt_to_tasks_before_it_is_sorted(spark, small):
+    """The list of tags is short; the grid of tags and months is not."""
+    plan = physical(trends.smoothed_trends(spark.read.parquet(f"{small}/tag_posts.parquet")))
+    sort_to_grid = plan[plan.index("Window"):plan.index("Generate explode")]
+    assert "Exchange hashpartitioning(tag" in sort_to_grid
