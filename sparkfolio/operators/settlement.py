@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,10 +43,21 @@ DECISION_FIELDS = [
 DECISION_SCHEMA = T.StructType(DECISION_FIELDS + [T.StructField("company_name", T.StringType())])
 
 
+def units(money: str) -> Column:
+    """An amount with four decimals as a whole number of its smallest unit. Python adds and compares these fastest."""
+    return (F.col(money).cast("decimal(18,4)") * 10_000).cast("bigint").alias(money)
+
+
+def amount(count: str) -> Column:
+    """The amount that ``units`` made a whole number."""
+    return (F.col(count).cast("decimal(19,0)") * F.lit(Decimal("0.0001"))).cast("decimal(18,4)").alias(count)
+
+
 def decide(side, symbol, shares, price, cash, position):
     """One request against the user's state. Returns (reason or None, cash, position) after it.
 
     ``cash`` is None for a user without an account; ``position`` is the holding of ``symbol``.
+    ``price`` and ``cash`` are both decimals or both ``units``.
     """
     if cash is None:
         return "unknown_user", cash, position
@@ -61,7 +72,7 @@ def decide(side, symbol, shares, price, cash, position):
     if side == "buy":
         if shares <= 0:
             return "not_positive", cash, position
-        cost = Decimal(shares) * price
+        cost = shares * price
         if cost > cash:
             return "insufficient_cash", cash, position
         return None, cash - cost, position + shares
@@ -71,7 +82,7 @@ def decide(side, symbol, shares, price, cash, position):
         return "not_positive", cash, position
     if shares > position:
         return "insufficient_shares", cash, position
-    return None, cash + Decimal(shares) * price, position - shares
+    return None, cash + shares * price, position - shares
 
 
 def _none(v):

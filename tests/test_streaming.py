@@ -10,6 +10,7 @@ import time
 from collections import defaultdict
 from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -218,3 +219,18 @@ def test_alerts_do_not_depend_on_batches(spark, tmp_path):
         got = alerts.read_alert_outbox(spark, out).collect()
         assert [r.message.split("\n")[1:] for r in got] == [["Headline: right. ", "Brief: D & E"]], files
         assert [(r.symbol, r.day.day, r.pos) for r in got] == [("A", 2, 0)], files
+
+
+def test_busy_users_requests_travel_in_few_packs():
+    """Made-up requests of one busy user, the later half first: one pack for each stretch of ids, decided in order."""
+    n = 10_000
+    ids = [*range(n // 2, n), *range(n // 2)]
+    requests = pa.table({"request_id": ids, "user_id": [1] * n, "ts": pa.array(ids, pa.timestamp("us")), "side": ["buy"] * n, "symbol": ["A"] * n,
+                         "shares": [1] * n, "price": [10_000] * n, "company_name": ["A Co"] * n, "users": pa.array([7] * n, pa.int32())})
+    packs = pa.Table.from_batches(settlement.pack_requests(iter(requests.to_batches(max_chunksize=100)), n // 2)).sort_by("stretch")
+    assert packs.select(["users", "stretch"]).to_pylist() == [{"users": 7, "stretch": 0}, {"users": 7, "stretch": 1}]
+    users = {1: [n // 2 * 10_000 + 9_999, None, None, {}]}
+    decided = pa.concat_tables([settlement.decide_arrivals(settlement.unpacked(p.as_py()).sort_by("request_id"), users) for p in packs["requests"]])
+    assert decided["request_id"].to_pylist() == list(range(n))
+    assert decided["reason"].to_pylist() == [None] * (n // 2) + ["insufficient_cash"] * (n // 2)
+    assert users == {1: [9_999, n - 1, n - 1, {"A": n // 2}]}
