@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -85,24 +87,15 @@ def decide(side, symbol, shares, price, cash, position):
     return None, cash + shares * price, position - shares
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else v
-
-
-def decision_frame(rows: list[tuple]) -> pd.DataFrame:
-    """Decisions as a pandas frame. Share counts stay Python integers: beside a missing value,
-    pandas would turn them into floats and lose digits."""
-    frame = pd.DataFrame(rows, columns=[f.name for f in DECISION_SCHEMA.fields])
-    for name in ("shares", "position_after"):
-        at = frame.columns.get_loc(name)
-        frame[name] = pd.Series([r[at] for r in rows], dtype=object)
-    return frame
-
-
 # Row kinds of the settlement input, in the order they sort within a user.
 ACCOUNT, HOLDING, REQUEST = 0, 1, 2
+# Numbers travel as whole numbers without gaps, which pandas keeps exact and Python handles fastest; ``missing``
+# adds up the marks of those that are NULL.
+MISSING = {"shares": 1, "price": 2, "cash": 4}
 INPUT_COLUMNS = ["kind", "user_id", "request_id", "ts", "side", "symbol", "shares", "price", "company_name",
                  "cash", "position", "stretch"]
+SETTLED = ("request_id bigint, user_id bigint, ts timestamp_ntz, side string, symbol string, shares bigint, price bigint, "
+           "company_name string, missing int, reason string, cash_after bigint, position_after bigint")
 
 
 def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,35 +106,37 @@ def settle_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     each other and are decided once.
     """
     user = object()
-    cash = None
+    cash_now = None
     holdings: dict = {}
     last_request = None
     for batch in batches:
-        out = []
-        for r in batch.itertuples(index=False):
-            if (r.user_id, r.stretch) != user:
-                user, cash, holdings, last_request = (r.user_id, r.stretch), None, {}, None
-            if r.kind == ACCOUNT:
-                cash = _none(r.cash)
+        new, reasons, cashes, positions = [], [], [], []
+        columns = ["user_id", "stretch", "kind", "request_id", "side", "symbol", "shares", "price", "cash", "position", "missing"]
+        for i, (user_id, stretch, kind, request_id, side, symbol, shares, price, cash, position, missing) in enumerate(
+                zip(*(batch[c].tolist() for c in columns), strict=True)):
+            if (user_id, stretch) != user:
+                user, cash_now, holdings, last_request = (user_id, stretch), None, {}, None
+            if kind == ACCOUNT:
+                cash_now = None if missing & MISSING["cash"] else cash
                 continue
-            if r.kind == HOLDING:
-                holdings[r.symbol] = int(r.position)
+            if kind == HOLDING:
+                holdings[symbol] = position
                 continue
-            if r.request_id == last_request:
+            if request_id == last_request:
                 continue
-            last_request = r.request_id
-            symbol = _none(r.symbol)
-            shares = _none(r.shares)
-            shares = None if shares is None else int(shares)
-            price = _none(r.price)
-            position = holdings.get(symbol, 0) if symbol else 0
-            reason, cash, position = decide(r.side, symbol, shares, price, cash, position)
+            last_request = request_id
+            reason, cash_now, position = decide(side, symbol, None if missing & MISSING["shares"] else shares,
+                                               None if missing & MISSING["price"] else price, cash_now, holdings.get(symbol, 0) if symbol else 0)
             if symbol:
                 holdings[symbol] = position
-            out.append((r.request_id, r.user_id, r.ts, r.side, symbol, shares, price,
-                        "accepted" if reason is None else "rejected", reason, cash,
-                        position if symbol else None, _none(r.company_name)))
-        yield decision_frame(out)
+            new.append(i)
+            reasons.append(reason)
+            cashes.append(cash_now)
+            positions.append(position if symbol else None)
+        decided = batch.iloc[new][["request_id", "user_id", "ts", "side", "symbol", "shares", "price", "company_name", "missing"]].reset_index(drop=True)
+        # Beside a missing value, pandas would turn whole numbers into floats and lose digits.
+        yield decided.assign(reason=pd.Series(reasons, dtype=object), cash_after=pd.Series(cashes, dtype=object),
+                             position_after=pd.Series(positions, dtype=object))
 
 
 def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
@@ -159,13 +154,14 @@ def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     typed = {f.name: f.dataType for f in DECISION_SCHEMA.fields}
-    # Share counts travel as decimals, which pandas keeps exact beside missing values.
-    typed.update({"kind": T.IntegerType(), "cash": T.DecimalType(18, 4), "shares": T.DecimalType(19, 0),
-                  "position": T.DecimalType(19, 0), "stretch": T.LongType()})
+    typed.update({"cash": T.DecimalType(18, 4), "position": T.LongType(), "stretch": T.LongType()})
 
     def shaped(df: DataFrame, kind: int) -> DataFrame:
-        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c)
+        rows = df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(typed[c]).alias(c)
                            for c in INPUT_COLUMNS if c != "kind"], F.lit(kind).alias("kind"))
+        missing = reduce(add, [F.when(F.col(c).isNull(), mark).otherwise(0) for c, mark in MISSING.items()])
+        numbers = {c: units(c) if c in ("price", "cash") else F.col(c) for c in ("request_id", "shares", "price", "cash", "position")}
+        return rows.withColumns({"missing": missing} | {c: F.coalesce(n, F.lit(0).cast("bigint")) for c, n in numbers.items()})
 
     def arranged(rows: DataFrame, *order: str) -> DataFrame:
         return rows.repartition(n, "user_id", "stretch").sortWithinPartitions("user_id", "stretch", *order, "ts", "request_id")
@@ -186,4 +182,7 @@ def settle(requests: DataFrame, accounts: DataFrame, holdings: DataFrame,
         holdings = holdings.join(users, "user_id", "left_anti").unionByName(
             entries.where(F.col("name") != CASH).select("user_id", F.col("name").alias("symbol"), F.col("value").cast("bigint").alias("position"), "stretch"))
     rows = shaped(accounts, ACCOUNT).unionByName(shaped(holdings, HOLDING)).unionByName(shaped(requests, REQUEST))
-    return arranged(rows, "kind").mapInPandas(settle_sorted, DECISION_SCHEMA)
+    settled = arranged(rows, "kind").mapInPandas(settle_sorted, SETTLED)
+    given = {c: F.when(F.col("missing").bitwiseAND(MISSING[c]) == 0, n) for c, n in (("shares", F.col("shares")), ("price", amount("price")))}
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    return settled.withColumns(given | {"cash_after": amount("cash_after"), "status": status}).select(*DECISION_SCHEMA.names)

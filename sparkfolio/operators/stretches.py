@@ -23,7 +23,8 @@ from sparkfolio.session import store
 
 #: The name of the cash balance; every other balance has its symbol's name.
 CASH = ""
-STRETCH_ROWS = 200_000
+#: One task decides this many requests in less time than many rounds over shorter stretches would take.
+STRETCH_ROWS = 5_000_000
 _KEY = ["user_id", "stretch"]
 _TRACE = "user_id bigint, stretch bigint, name string, change decimal(38,4), low decimal(38,4), high decimal(38,4)"
 _ENTRY = "user_id bigint, stretch bigint, name string, value decimal(38,4), again boolean"

@@ -187,3 +187,10 @@ def test_approx_traders_within_bounds(spark, odd):
     for r in got:
         x = e[(r.symbol, r.month)]
         assert r.trades == x.n and r.traders <= r.trades and abs(r.traders - x.d) <= 0.05 * x.d
+
+
+def test_only_very_busy_users_are_cut_into_stretches(spark):
+    """Made-up requests: deciding 250,000 of them in one task takes less time than rounds over stretches."""
+    requests = spark.range(250_000).selectExpr("1L AS user_id", "timestamp_ntz'2024-01-01' + make_dt_interval(CAST(id % 9 AS INT)) AS ts")
+    assert brokerage.busy_days(requests).isEmpty()
+    assert brokerage.busy_days(requests, 100_000).count() == 9
