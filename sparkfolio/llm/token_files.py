@@ -13,7 +13,6 @@ follow one another in ascending document order, and so do the rows inside each.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
 from functools import lru_cache
 
@@ -28,27 +27,65 @@ from sparkfolio.sources.tables import read_table
 
 END_ID = 2
 ENCODED = "doc_id bigint, n_tokens bigint, control binary, data binary"
+#: Documents that are coded or decoded together.
+ROWS = 100
 #: Value lengths of the four ids that each control byte describes.
 LENGTHS = np.array([[(c >> (2 * k) & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of an array of ranks below 2**32."""
+def pack_rows(ranks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of joined rows of ranks below 2**32, ``counts`` of them in each row.
+
+    Each is followed by its number of bytes in every row.
+    """
     ranks = ranks.astype("<u4")
-    size = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    codes[:len(ranks)] = size - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1).astype(np.uint8)
-    used = np.arange(4) < size[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    size = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+    controls = -(-counts // 4)
+    codes = np.zeros(4 * int(controls.sum()), dtype=np.uint8)
+    codes[_places(counts)] = size - 1
+    codes = codes.reshape(-1, 4)
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4, dtype=np.uint8) < size[:, None]]
+    ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])[np.cumsum(counts)]
+    return control, controls, data, np.diff(ends, prepend=0)
+
+
+def unpack_rows(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The joined ranks that ``pack_rows`` was given."""
+    size = LENGTHS[control].ravel()[_places(counts)]
+    out = np.zeros((len(size), 4), dtype=np.uint8)
+    out[np.arange(4, dtype=np.uint8) < size[:, None]] = data
+    return out.view("<u4").ravel()
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Where each value stands if every row begins at a multiple of four."""
+    gaps = -counts % 4
+    return np.arange(int(counts.sum())) + np.repeat(np.cumsum(gaps) - gaps, counts)
+
+
+def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of one array of ranks below 2**32."""
+    control, _, data, _ = pack_rows(ranks, np.array([len(ranks)]))
+    return control.tobytes(), data.tobytes()
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` ranks that ``pack`` was given."""
-    size = LENGTHS[np.frombuffer(control, dtype=np.uint8)].ravel()[:n]
-    out = np.zeros((n, 4), dtype=np.uint8)
-    out[np.arange(4) < size[:, None]] = np.frombuffer(data, dtype=np.uint8)
-    return out.view("<u4").ravel()
+    return unpack_rows(np.frombuffer(control, dtype=np.uint8), np.frombuffer(data, dtype=np.uint8), np.array([n]))
+
+
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column without nulls, and the number of bytes in each row."""
+    column = column.cast(pa.large_binary())
+    starts = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[starts[0]:starts[-1]], np.diff(starts)
+
+
+def _binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The binary column that ``_joined`` takes apart."""
+    starts = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(data)]).cast(pa.binary())
 
 
 #: Signs that may end a word without being part of a special token or a contraction.
@@ -165,14 +202,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, docs_per_
     ranks[order] = np.arange(len(order))
 
     def code(batches):
-        for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in batch.column("ids")]
-            parts = [pack(ranks[x]) for x in ids]
-            place = np.searchsorted(ends, batch.column("doc_id").fill_null(-(1 << 62)).to_numpy(), side="left")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(place, pa.int32()), batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary())],
-                names=["shard", "doc_id", "n_tokens", "control", "data"])
+        for whole in batches:
+            for batch in (whole[at:at + ROWS] for at in range(0, whole.num_rows, ROWS)):
+                ids, sizes = _joined(batch.column("ids"))
+                control, controls, data, lengths = pack_rows(ranks[ids.view("<u4")], sizes // 4)
+                place = np.searchsorted(ends, batch.column("doc_id").fill_null(-(1 << 62)).to_numpy(), side="left")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(place, pa.int32()), batch.column("doc_id"), pa.array(sizes // 4, pa.int64()),
+                     _binaries(control, controls), _binaries(data, lengths)],
+                    names=["shard", "doc_id", "n_tokens", "control", "data"])
 
     coded = encoded.mapInArrow(code, f"shard int, {ENCODED}")
     (coded.repartitionById(len(ends) + 1, "shard").sortWithinPartitions("doc_id", "n_tokens", "control", "data")
@@ -190,11 +228,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     order = rank_table(spark, path).astype("<u4")
 
     def decode(batches):
-        for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
-            ids = [order[unpack(c, d, n)].tobytes() for c, d, n in zip(*columns, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("doc_id"), batch.column("n_tokens"),
-                                              pa.array(ids, pa.binary())], names=["shard", "doc_id", "n_tokens", "ids"])
+        for whole in batches:
+            for batch in (whole[at:at + ROWS] for at in range(0, whole.num_rows, ROWS)):
+                counts = batch.column("n_tokens").to_numpy()
+                ids = order[unpack_rows(_joined(batch.column("control"))[0], _joined(batch.column("data"))[0], counts)]
+                yield pa.RecordBatch.from_arrays([batch.column("shard"), batch.column("doc_id"), batch.column("n_tokens"),
+                                                  _binaries(ids, 4 * counts)], names=["shard", "doc_id", "n_tokens", "ids"])
 
     return spark.read.parquet(f"{path}/ids").mapInArrow(decode, "shard int, doc_id bigint, n_tokens bigint, ids binary")
 
@@ -209,11 +248,7 @@ def token_file_digests_job(spark: SparkSession, folder: str, tokenizer_file: str
     write_token_files(read_table(spark, folder, "documents").select("doc_id", "text"), path,
                       tokenizer_file or default_tokenizer())
 
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x.as_buffer()) for x in ids], pa.int64())
-
-    read = read_token_files(spark, path).select("shard", "doc_id", "n_tokens",
-                                                F.arrow_udf(digest, "bigint")("ids").alias("ids_crc32"))
+    read = read_token_files(spark, path).select("shard", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"))
     totals = spark.read.parquet(f"{path}/ids").groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))

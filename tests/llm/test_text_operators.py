@@ -53,6 +53,24 @@ def test_variable_length_coding_round_trip(values):
     assert token_files.unpack(*token_files.pack(ranks), len(ranks)).tolist() == values
 
 
+def test_rows_coded_together_equal_rows_coded_alone():
+    rows = [np.array(r, dtype=np.uint32) for r in ([], [7], [256, 1, 70000, 2**24, 5], [], [3, 4, 5, 6], [2**32 - 1])]
+    counts, joined = np.array([len(r) for r in rows]), np.concatenate(rows)
+    control, controls, data, lengths = token_files.pack_rows(joined, counts)
+    alone = [token_files.pack(r) for r in rows]
+    assert [(len(c), len(d)) for c, d in alone] == list(zip(controls, lengths, strict=True))
+    assert (control.tobytes(), data.tobytes()) == (b"".join(c for c, _ in alone), b"".join(d for _, d in alone))
+    assert token_files.unpack_rows(control, data, counts).tolist() == joined.tolist()
+
+
+def test_token_file_digests_take_one_python_step_to_read(spark, tmp_path):
+    spark.createDataFrame([(2, "two words"), (1, None)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    out = token_files.token_file_digests_job(spark, str(tmp_path))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    assert [(r["doc_id"], r["start"]) for r in out.orderBy("doc_id").collect()] == [(1, 0), (2, 1)]
+
+
 def test_token_files_hold_the_tokenizer_ids_in_order(spark, tmp_path):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
