@@ -3,9 +3,9 @@
 Documents with the same shingles are merged first. Similar ones then meet in groups that share a
 smallest hash, where each is tied to the first matching leader. What is tied so far becomes a
 group with the union of its shingles; a document outside is laid against that union, and only if
-enough of its shingles occur there are the group's members opened and compared. A pair at the
-threshold must share several of each side's rarest shingles, so only groups holding as many are
-looked at.
+enough of its shingles occur there is it compared with the group's members. A pair at the
+threshold must share several of each side's rarest shingles, and short sketches of both sets tell
+how many shingles they differ in at least, so documents just below the threshold seldom meet.
 No link between different groups is missed, and none inside a group needs to be listed.
 """
 
@@ -26,7 +26,10 @@ from sparkfolio.sources.tables import read_table
 GROUP = 64
 #: Rare shingles that two similar documents must share, unless they are too short for so many.
 SHARED = 8
+#: 64-bit words of a sketch; sets that differ in many more shingles than it has bits look closer than they are.
+SKETCH = 8
 _RARITY_BITS = 18
+_SLICE = 1 << 18
 _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], dtype=np.uint64)
 
 
@@ -56,7 +59,7 @@ def shingle_rarity(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches):
         cells = np.zeros(1 << _RARITY_BITS, dtype=np.int64)
         for batch in batches:
-            for _a, _b, data, rows in text_slices(batch.column("text")):
+            for _a, _b, data, rows in text_slices(batch.column("text"), _SLICE):
                 found = np.concatenate(shingle_sets(data, rows, words)) >> np.uint64(64 - _RARITY_BITS)
                 cells += np.bincount(found.astype(np.int64), minlength=len(cells))
         used = np.flatnonzero(cells)
@@ -80,7 +83,7 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for a, b, data, rows in text_slices(batch.column("text")):
+            for a, b, data, rows in text_slices(batch.column("text"), _SLICE):
                 sets = shingle_sets(data, rows, words)
                 prefixes = []
                 for own in sets:
@@ -99,19 +102,29 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def document_tokens(docs: DataFrame, words: int) -> DataFrame:
-    """``key``, ``n`` and ``tokens``: all shingles of each text as 32-bit hashes.
+    """``key``, ``n``, ``tokens`` (all shingles of each text as 32-bit hashes) and their ``sketch``.
 
     In a pair of documents two different shingles look equal with a chance of about a millionth
     for each hundred shingles.
     """
     def run(batches):
         for batch in batches:
-            for _a, _b, data, rows in text_slices(batch.column("text")):
+            for _a, _b, data, rows in text_slices(batch.column("text"), _SLICE):
                 sets = shingle_sets(data, rows, words)
                 yield pa.RecordBatch.from_arrays([pa.array(map(_key, sets), pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
-                                                  _lists([_short(s) for s in sets])], names=["key", "n", "tokens"])
+                                                  _lists([_short(s) for s in sets]), _lists([parity_sketch(s) for s in sets])],
+                                                 names=["key", "n", "tokens", "sketch"])
 
-    return docs.select("text").mapInArrow(run, "key bigint, n int, tokens array<int>")
+    return docs.select("text").mapInArrow(run, "key bigint, n int, tokens array<int>, sketch array<bigint>")
+
+
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """One bit for each of ``64 * SKETCH`` hash cells: whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    cells = np.bincount((own % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
 def _key(own: np.ndarray) -> int:
@@ -170,34 +183,41 @@ def _leader_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFram
         tie, "src bigint, dst bigint")
 
 
+def _near_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``other`` of different groups that may be similar by their rare shingles, sizes and sketches.
+
+    Similar sets of ``n`` shingles together differ in ``(100 - percent) / (100 + percent)`` of ``n`` at most.
+    """
+    a, b = entries.alias("a"), entries.alias("b")
+    apart = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH))
+    close = ((F.col("a.group") > F.col("b.group")) & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+             & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
+    return (a.join(b, (F.col("a.token") == F.col("b.token")) & close)
+            .groupBy(F.col("a.key").alias("key"), F.col("a.n").alias("n"), F.col("b.key").alias("other")).agg(F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "other"))
+
+
 def _crossing_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between different groups: ``entries`` has the rare shingles that several keys share,
     and ``groups`` gives each ``key`` its ``group``."""
-    rare = entries.join(sets.select("key", "n").join(groups, "key"), "key")
+    rare = entries.join(groups, "key")
     shared = rare.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     entries = store(rare.join(shared.select("token"), "token"), "crossing-shingles")
+    near = _near_pairs(entries.join(sets.select("key", F.col("n").cast("bigint").alias("n"), "sketch"), "key"), percent)
     part = F.pmod(F.hash("key"), F.lit(1 << 20))
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("parts"))
     chunks = store(groups.join(sizes, "group").select("key", "group", F.pmod(part, F.col("parts")).alias("part")), "token-groups")
-    matrix = entries.join(chunks.select("key", "part"), "key").groupBy("token", "group", "part").agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
-    candidates = (entries.select("token", "key", "n", F.col("group").alias("own")).join(matrix, "token")
-                  .where((F.col("own") > F.col("group")) & (100 * F.col("n") >= percent * F.col("least"))
-                         & (100 * F.col("most") >= percent * F.col("n")))
-                  .groupBy("key", "n", "group", "part").agg(F.count(F.lit(1)).alias("shared"))
-                  .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "group", "part"))
-    candidates = store(candidates, "group-candidates")
+    candidates = store(near.join(chunks.withColumnRenamed("key", "other"), "other"), "group-candidates")
     wanted = candidates.select("group", "part").distinct()
     unions = (chunks.join(wanted, ["group", "part"]).join(sets.select("key", "tokens"), "key")
               .groupBy("group", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")))
-    opened = (candidates.join(sets.select("key", "n", "tokens"), "key").join(unions, ["group", "part"])
+    opened = (candidates.select("key", "group", "part").distinct().join(sets.select("key", "n", "tokens"), "key").join(unions, ["group", "part"])
               .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n")).select("key", "group", "part"))
-    pairs = opened.join(chunks.select(F.col("key").alias("other"), "group", "part"), ["group", "part"]).select("key", "other")
+    pairs = candidates.join(opened, ["key", "group", "part"]).select("key", "other")
     both = F.size(F.array_intersect("tokens", "other_tokens"))
     return (pairs.join(sets.select("key", "n", "tokens"), "key")
             .join(sets.select(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("tokens").alias("other_tokens")), "other")
-            .where((100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
-                   & _similar(percent, F.col("n"), F.col("other_n"), both))
+            .where(_similar(percent, F.col("n"), F.col("other_n"), both))
             .select(F.col("key").alias("src"), F.col("other").alias("dst")))
 
 

@@ -252,3 +252,22 @@ def test_similar_documents_match_brute_force(spark):
                     name[a] = name[b] = min(name[a], name[b])
     got = {x["doc_id"]: x["component_id"] for x in shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == name
+
+
+@pytest.mark.parametrize(("own", "pairs"), [(30, 0), (4, 780)])
+def test_only_texts_near_the_threshold_are_paired(spark, own, pairs):
+    r = np.random.default_rng(3)
+    common = r.integers(0, 2**63, 170, dtype=np.uint64)
+    sets = [np.concatenate([common, r.integers(0, 2**63, own, dtype=np.uint64)]) for _ in range(40)]
+    rows = [(token, k, len(x), k, shingle_join.parity_sketch(x).tolist()) for k, x in enumerate(sets) for token in range(8)]
+    entries = spark.createDataFrame(rows, "token bigint, key bigint, n bigint, group bigint, sketch array<bigint>")
+    assert shingle_join._near_pairs(entries, 85).count() == pairs
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
+    r = np.random.default_rng(4)
+    for n in (1, 20, 300, 5000):
+        a, b = (r.integers(0, 2 * n, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) for _ in range(2))
+        a, b = np.unique(a), np.unique(b)
+        bits = np.unpackbits((shingle_join.parity_sketch(a) ^ shingle_join.parity_sketch(b)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(a, b))
