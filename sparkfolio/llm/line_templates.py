@@ -20,6 +20,8 @@ from sparkfolio.sources.tables import read_table
 
 LEADING = 3
 FIELDS = 5
+#: Bytes of text and number of texts that a task works on at a time.
+_SLICE, _TEXTS = 1 << 18, 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,7 +72,7 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 3) -> D
     def run(batches):
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
-            for first, _last, data, rows in text_slices(batch.column("text")):
+            for first, _last, data, rows in text_slices(batch.column("text"), _SLICE):
                 text, line, template = line_templates(data, rows, min_words)
                 new = np.zeros(len(text), dtype=np.int32)
                 new[np.unique(mix(template + text.astype(np.uint64)), return_index=True)[1]] = 1
@@ -91,13 +93,16 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 3) -> D
 
 def without_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:
     """Each text without the numbered lines; a text that loses none is returned unchanged."""
-    out = []
-    for text, gone in zip(texts.to_pylist(), lines.to_pylist(), strict=True):
-        if text is not None and gone:
-            gone = {*gone}
-            text = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
-        out.append(text)
-    return pa.array(out, pa.string())
+    parts = []
+    for at in range(0, len(texts), _TEXTS):
+        out = []
+        for text, gone in zip(texts.slice(at, _TEXTS).to_pylist(), lines.slice(at, _TEXTS).to_pylist(), strict=True):
+            if text is not None and gone:
+                gone = {*gone}
+                text = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
+            out.append(text)
+        parts.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 3) -> DataFrame:
@@ -107,7 +112,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 3)
     and text count as one document when a template's keeper is chosen, so all of them keep it.
     """
     gone = recurring_lines(docs, min_docs, min_words).select(F.col("row_key").alias("__row_key"), F.col("lines").alias("__lines"))
-    kept = F.arrow_udf(without_lines, "string")("text", "__lines")
+    # Marked as nondeterministic, so that a filter on the remaining text does not cut it a second time in workers of its own.
+    kept = F.arrow_udf(without_lines, "string").asNondeterministic()("text", "__lines")
     return (docs.withColumn("__row_key", _row_key(docs)).join(gone, "__row_key", "left")
             .withColumn("text", kept)
             .withColumn("dropped_lines", F.coalesce(F.size("__lines"), F.lit(0))).drop("__row_key", "__lines"))

@@ -122,6 +122,12 @@ def test_recurring_lines_go_but_one_holder_keeps_them(spark):
     assert out[8]["text"] is None and out[9]["text"] == ""
 
 
+def test_a_filter_on_the_remaining_text_does_not_cut_lines_twice(spark):
+    docs = spark.createDataFrame([(1, "one line of words", "en", "web", 17)], SCHEMA + ", lang string, source string, n_chars int")
+    plan = corpus_pipeline.drop_repeated_lines(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_one_changed_word_still_matches_the_template(spark):
     words = sentence(1, 12).split()
     rows = [(k, " ".join([*words[:6], w, *words[7:]])) for k, w in enumerate(["alpha", "beta", "gamma"])]
