@@ -1,7 +1,7 @@
 """Jaccard self-join of documents on word shingles, by token unions of groups of similar documents.
 
 Documents with the same shingles are merged first. Similar ones then meet in groups that share a
-smallest hash, where each is tied to the first matching leader. What is tied so far becomes a
+smallest hash, where each is tied to those it matches. What is tied so far becomes a
 group with the union of its shingles; a document outside is laid against that union, and only if
 enough of its shingles occur there is it compared with the group's members. A pair at the
 threshold must share several of each side's rarest shingles, and short sketches of both sets tell
@@ -29,6 +29,7 @@ SHARED = 8
 #: 64-bit words of a sketch; sets that differ in many more shingles than it has bits look closer than they are.
 SKETCH = 8
 _RARITY_BITS = 18
+_CELL_BITS = 22
 _SLICE = 1 << 18
 _SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], dtype=np.uint64)
 
@@ -101,21 +102,35 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         run, "doc_id bigint, n int, key bigint, anchors array<bigint>, prefix array<bigint>")
 
 
-def document_tokens(docs: DataFrame, words: int) -> DataFrame:
+def id_cells(ids: DataFrame) -> np.ndarray:
+    """Which of 2**22 hash cells hold a ``doc_id`` of the table."""
+    cells = np.zeros(1 << _CELL_BITS, dtype=bool)
+    cells[ids.select(_cell().alias("cell")).distinct().toArrow()["cell"].to_numpy()] = True
+    return np.packbits(cells)
+
+
+def _cell() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(1 << _CELL_BITS)).cast("int")
+
+
+def document_tokens(docs: DataFrame, words: int, cells: np.ndarray) -> DataFrame:
     """``key``, ``n``, ``tokens`` (all shingles of each text as 32-bit hashes) and their ``sketch``.
 
+    Texts whose id falls on none of the ``cells`` are left out where they are read, so no text is shuffled.
     In a pair of documents two different shingles look equal with a chance of about a millionth
     for each hundred shingles.
     """
     def run(batches):
         for batch in batches:
-            for _a, _b, data, rows in text_slices(batch.column("text"), _SLICE):
+            cell = batch.column("cell").to_numpy()
+            texts = batch.column("text").filter(pa.array((cells[cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)))
+            for _a, _b, data, rows in text_slices(texts, _SLICE):
                 sets = shingle_sets(data, rows, words)
                 yield pa.RecordBatch.from_arrays([pa.array(map(_key, sets), pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                                                   _lists([_short(s) for s in sets]), _lists([parity_sketch(s) for s in sets])],
                                                  names=["key", "n", "tokens", "sketch"])
 
-    return docs.select("text").mapInArrow(run, "key bigint, n int, tokens array<int>, sketch array<bigint>")
+    return docs.select(_cell().alias("cell"), "text").mapInArrow(run, "key bigint, n int, tokens array<int>, sketch array<bigint>")
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
@@ -151,8 +166,8 @@ def _similar(percent: int, n_a: Column, n_b: Column, both: Column) -> Column:
     return 100 * both >= percent * (n_a + n_b - both)
 
 
-def _leader_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``src`` and ``dst`` keys tied inside groups with an equal anchor."""
+def _anchor_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst`` keys tied inside groups with an equal anchor, just enough to join all that match there."""
     members = anchors.select("key", F.posexplode("anchors").alias("anchor", "value")).distinct()
     groups = (members.groupBy("anchor", "value").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("hub"))
               .where("size > 1").withColumn("parts", F.ceil(F.col("size") / (4 * GROUP)).cast("int")))
@@ -163,20 +178,21 @@ def _leader_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
     def tie(table: pa.Table) -> pa.Table:
         table = table.sort_by([("hub", "descending"), ("key", "ascending")])
-        leaders: list[tuple[int, np.ndarray]] = []
-        links = []
-        for key, tokens in zip(table["key"].to_pylist(), table["tokens"].combine_chunks(), strict=True):
-            own = np.sort(tokens.values.to_numpy())
-            for other, lead in leaders:
-                if 100 * min(len(own), len(lead)) < percent * max(len(own), len(lead)):
+        keys = table["key"].to_numpy()
+        sets = [np.sort(tokens.values.to_numpy()) for tokens in table["tokens"].combine_chunks()]
+        sizes = np.array([len(own) for own in sets])
+        sketches = np.array([parity_sketch(own.view(np.uint32)) for own in sets])
+        tied, links = np.arange(len(keys)), []
+        for i, own in enumerate(sets):
+            apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            for j in np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[:i] + sizes[i])):
+                if tied[i] == tied[j]:
                     continue
-                at = np.minimum(np.searchsorted(lead, own), len(lead) - 1)
-                both = int((lead[at] == own).sum())
-                if 100 * both >= percent * (len(own) + len(lead) - both):
-                    links.append((key, other))
-                    break
-            else:
-                leaders.append((key, own))
+                other = sets[j]
+                both = int((other[np.minimum(np.searchsorted(other, own), len(other) - 1)] == own).sum())
+                if 100 * both >= percent * (len(own) + len(other) - both):
+                    links.append((keys[i], keys[j]))
+                    tied[tied == tied[i]] = tied[j]
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
     return loaded.select("anchor", "value", "part", "key", "hub", "tokens").groupBy("anchor", "value", "part").applyInArrow(
@@ -211,12 +227,10 @@ def _crossing_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, perc
     wanted = candidates.select("group", "part").distinct()
     unions = (chunks.join(wanted, ["group", "part"]).join(sets.select("key", "tokens"), "key")
               .groupBy("group", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union")))
-    opened = (candidates.select("key", "group", "part").distinct().join(sets.select("key", "n", "tokens"), "key").join(unions, ["group", "part"])
-              .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n")).select("key", "group", "part"))
-    pairs = candidates.join(opened, ["key", "group", "part"]).select("key", "other")
+    opened = (candidates.join(sets.select("key", "n", "tokens"), "key").join(unions, ["group", "part"])
+              .where(100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.col("n")).select("key", "n", "tokens", "other"))
     both = F.size(F.array_intersect("tokens", "other_tokens"))
-    return (pairs.join(sets.select("key", "n", "tokens"), "key")
-            .join(sets.select(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("tokens").alias("other_tokens")), "other")
+    return (opened.join(sets.select(F.col("key").alias("other"), F.col("n").alias("other_n"), F.col("tokens").alias("other_tokens")), "other")
             .where(_similar(percent, F.col("n"), F.col("other_n"), both))
             .select(F.col("key").alias("src"), F.col("other").alias("dst")))
 
@@ -241,10 +255,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     wanted = store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("shared")).join(firsts, "key")
                    .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "doc_id"), "candidates")
     entries = shared.join(wanted.select("key"), "key", "left_semi")
-    sets = store(document_tokens(usable.join(wanted.select("doc_id"), "doc_id", "left_semi"), words)
+    sets = store(document_tokens(usable, words, id_cells(wanted))
                  .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-sets")
     anchors = chosen.select("key", "anchors").join(wanted.select("key"), "key", "left_semi")
-    near = store(_leader_links(anchors, sets, percent), "leader-links")
+    near = store(_anchor_links(anchors, sets, percent), "anchor-links")
     groups = store(connected_components(sets.select(F.col("key").alias("id")), near)
                    .select(F.col("id").alias("key"), F.col("label").alias("group")), "groups")
     crossing = store(_crossing_links(entries, sets, groups, percent), "crossing-links")
