@@ -6,6 +6,8 @@ group with the union of its shingles; a document outside is laid against that un
 enough of its shingles occur there is it compared with the group's members. A pair at the
 threshold must share several of each side's rarest shingles, and short sketches of both sets tell
 how many shingles they differ in at least, so documents just below the threshold seldom meet.
+Long sets are cut by hash into pieces that a sketch can tell apart: two similar sets have at least
+one pair of pieces that is as similar.
 No link between different groups is missed, and none inside a group needs to be listed.
 """
 
@@ -28,6 +30,8 @@ GROUP = 64
 SHARED = 8
 #: 64-bit words of a sketch; sets that differ in many more shingles than it has bits look closer than they are.
 SKETCH = 8
+#: Shingles of a piece on average, at most.
+PIECE = 1024
 _RARITY_BITS = 18
 _CELL_BITS = 22
 _SLICE = 1 << 18
@@ -74,10 +78,25 @@ def shingle_rarity(texts: DataFrame, words: int) -> np.ndarray:
     return out
 
 
+def set_pieces(own: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """``own`` (sorted) cut by leading bits into pieces, each with the number of bits.
+
+    A smaller similar set may be cut by fewer bits, so a set is cut in each way that such a set can be.
+    """
+    def bits(n: int) -> int:
+        return ((n - 1) // PIECE).bit_length()
+
+    out = []
+    for k in range(bits(-(-len(own) * percent // 100)), bits(len(own)) + 1) if len(own) else ():
+        edges = [i << (64 - k) for i in range(1, 1 << k)]
+        out += [(k, piece) for piece in np.split(own, np.searchsorted(own, np.array(edges, dtype=np.uint64))) if len(piece)]
+    return out
+
+
 def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` (exact set size), ``key`` (equal for equal sets), ``anchors`` and ``prefix``.
+    """``doc_id``, ``n`` (exact set size), ``key`` (equal for equal sets), ``anchors`` and ``pieces``.
 
-    ``prefix`` holds the document's rarest shingles, just so many that two documents at the
+    ``prefix`` of a piece holds its rarest shingles, just so many that two pieces at the
     threshold must share ``SHARED`` of them, or what ``_least_shared`` gives for short ones.
     """
     rarity = shingle_rarity(docs, words)
@@ -86,20 +105,28 @@ def document_sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             for a, b, data, rows in text_slices(batch.column("text"), _SLICE):
                 sets = shingle_sets(data, rows, words)
-                prefixes = []
-                for own in sets:
-                    alike = -(-len(own) * percent // 100)
-                    size = len(own) - alike + min(SHARED, alike)
-                    order = np.lexsort((own, rarity[(own >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)]))
-                    prefixes.append(own[order[:size]].view(np.int64))
+                keys, counts, ids, sizes, prefixes, sketches = [_key(own) for own in sets], [], [], [], [], []
+                for key, own in zip(keys, sets, strict=True):
+                    pieces = set_pieces(own, percent)
+                    counts.append(len(pieces))
+                    ids.append(mix(np.arange(len(pieces), dtype=np.uint64) + np.array([key]).view(np.uint64)).view(np.int64))
+                    for bits, piece in pieces:
+                        alike = -(-len(piece) * percent // 100)
+                        order = np.lexsort((piece, rarity[(piece >> np.uint64(64 - _RARITY_BITS)).astype(np.int64)]))
+                        prefixes.append((piece[order[:len(piece) - alike + min(SHARED, alike)]] ^ np.uint64(bits)).view(np.int64))
+                        sketches.append(parity_sketch(piece))
+                        sizes.append(len(piece))
                 anchors = [[int(mix(own ^ salt).min().view(np.int64)) for salt in _SALTS] if len(own) else [] for own in sets]
+                pieces = pa.StructArray.from_arrays([pa.array(np.concatenate(ids)), pa.array(sizes, pa.int32()), _lists(sketches), _lists(prefixes)],
+                                                    names=["piece", "size", "sketch", "prefix"])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], pa.array([len(s) for s in sets], pa.int32()), pa.array(map(_key, sets), pa.int64()),
-                     pa.array(anchors, pa.list_(pa.int64())), _lists(prefixes)],
-                    names=["doc_id", "n", "key", "anchors", "prefix"])
+                    [batch.column("doc_id")[a:b], pa.array([len(s) for s in sets], pa.int32()), pa.array(keys, pa.int64()),
+                     pa.array(anchors, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), pieces)],
+                    names=["doc_id", "n", "key", "anchors", "pieces"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, prefix array<bigint>")
+        run, "doc_id bigint, n int, key bigint, anchors array<bigint>, "
+             "pieces array<struct<piece: bigint, size: int, sketch: array<bigint>, prefix: array<bigint>>>")
 
 
 def id_cells(ids: DataFrame) -> np.ndarray:
@@ -114,7 +141,7 @@ def _cell() -> Column:
 
 
 def document_tokens(docs: DataFrame, words: int, cells: np.ndarray) -> DataFrame:
-    """``key``, ``n``, ``tokens`` (all shingles of each text as 32-bit hashes) and their ``sketch``.
+    """``key``, ``n`` and ``tokens`` (all shingles of each text as 32-bit hashes).
 
     Texts whose id falls on none of the ``cells`` are left out where they are read, so no text is shuffled.
     In a pair of documents two different shingles look equal with a chance of about a millionth
@@ -127,10 +154,9 @@ def document_tokens(docs: DataFrame, words: int, cells: np.ndarray) -> DataFrame
             for _a, _b, data, rows in text_slices(texts, _SLICE):
                 sets = shingle_sets(data, rows, words)
                 yield pa.RecordBatch.from_arrays([pa.array(map(_key, sets), pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
-                                                  _lists([_short(s) for s in sets]), _lists([parity_sketch(s) for s in sets])],
-                                                 names=["key", "n", "tokens", "sketch"])
+                                                  _lists([_short(s) for s in sets])], names=["key", "n", "tokens"])
 
-    return docs.select(_cell().alias("cell"), "text").mapInArrow(run, "key bigint, n int, tokens array<int>, sketch array<bigint>")
+    return docs.select(_cell().alias("cell"), "text").mapInArrow(run, "key bigint, n int, tokens array<int>")
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
@@ -151,13 +177,14 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
+                                    pa.array(np.concatenate(parts) if parts else [], None if parts else pa.int64()))
 
 
 def _least_shared(n: Column, percent: int) -> Column:
-    """How many ``prefix`` shingles a document of ``n`` shingles shares with any similar one, at least.
+    """How many ``prefix`` shingles a piece of ``n`` shingles shares with any similar one, at least.
 
-    The smallest similar document has ``percent`` of ``n`` shingles, and of these ``percent`` match.
+    The smallest similar piece has ``percent`` of ``n`` shingles, and of these ``percent`` match.
     """
     return F.least(F.lit(SHARED), F.ceil(F.ceil(n * percent / 100) * percent / 100))
 
@@ -184,7 +211,7 @@ def _anchor_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFram
         sketches = np.array([parity_sketch(own.view(np.uint32)) for own in sets])
         tied, links = np.arange(len(keys)), []
         for i, own in enumerate(sets):
-            apart = np.bitwise_count(sketches[:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+            apart = np.bitwise_count((sketches[:i] ^ sketches[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
             for j in np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[:i] + sizes[i])):
                 if tied[i] == tied[j]:
                     continue
@@ -200,7 +227,7 @@ def _anchor_links(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _near_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``other`` of different groups that may be similar by their rare shingles, sizes and sketches.
+    """``key`` and ``other`` of different groups with pieces that may be similar by their rare shingles, sizes and sketches.
 
     Similar sets of ``n`` shingles together differ in ``(100 - percent) / (100 + percent)`` of ``n`` at most.
     """
@@ -210,16 +237,17 @@ def _near_pairs(entries: DataFrame, percent: int) -> DataFrame:
              & ((100 + percent) * apart <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
     return (a.join(b, (F.col("a.token") == F.col("b.token")) & close)
             .groupBy(F.col("a.key").alias("key"), F.col("a.n").alias("n"), F.col("b.key").alias("other")).agg(F.count(F.lit(1)).alias("shared"))
-            .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "other"))
+            .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "other").distinct())
 
 
-def _crossing_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups: ``entries`` has the rare shingles that several keys share,
+def _crossing_links(entries: DataFrame, pieces: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups: ``entries`` has the rare shingles that several ``pieces`` share,
     and ``groups`` gives each ``key`` its ``group``."""
-    rare = entries.join(groups, "key")
+    placed = pieces.join(groups, "key")
+    rare = entries.join(placed.select("piece", "group"), "piece")
     shared = rare.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    entries = store(rare.join(shared.select("token"), "token"), "crossing-shingles")
-    near = _near_pairs(entries.join(sets.select("key", F.col("n").cast("bigint").alias("n"), "sketch"), "key"), percent)
+    entries = store(rare.join(shared.select("token"), "token").select("piece", "token"), "crossing-shingles")
+    near = _near_pairs(entries.join(placed.select("piece", "key", "group", F.col("size").cast("bigint").alias("n"), "sketch"), "piece"), percent)
     part = F.pmod(F.hash("key"), F.lit(1 << 20))
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("parts"))
     chunks = store(groups.join(sizes, "group").select("key", "group", F.pmod(part, F.col("parts")).alias("part")), "token-groups")
@@ -248,20 +276,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     every = store(document_sketches(usable, words, percent), "sketches")
     full = every.where("n > 0 and doc_id is not null")
     firsts = store(full.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")), "distinct-sets")
-    chosen = full.join(firsts.select("key", "doc_id"), ["key", "doc_id"]).select("key", "doc_id", "anchors", "prefix")
-    tokens = chosen.select("key", F.explode("prefix").alias("token"))
+    chosen = full.join(firsts.select("key", "doc_id"), ["key", "doc_id"]).select("key", "doc_id", "anchors", "pieces")
+    pieces = chosen.select("key", "doc_id", F.inline("pieces"))
+    tokens = pieces.select("piece", F.explode("prefix").alias("token"))
     common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token")
     shared = store(tokens.join(common, "token").distinct(), "shared-shingles")
-    wanted = store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("shared")).join(firsts, "key")
-                   .where(F.col("shared") >= _least_shared(F.col("n"), percent)).select("key", "doc_id"), "candidates")
-    entries = shared.join(wanted.select("key"), "key", "left_semi")
+    near = store(shared.groupBy("piece").agg(F.count(F.lit(1)).alias("shared")).join(pieces.drop("prefix"), "piece")
+                 .where(F.col("shared") >= _least_shared(F.col("size"), percent)).drop("shared").dropDuplicates(["piece"]), "candidates")
+    wanted = near.select("key", "doc_id").distinct()
     sets = store(document_tokens(usable, words, id_cells(wanted))
                  .join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]), "candidate-sets")
     anchors = chosen.select("key", "anchors").join(wanted.select("key"), "key", "left_semi")
-    near = store(_anchor_links(anchors, sets, percent), "anchor-links")
-    groups = store(connected_components(sets.select(F.col("key").alias("id")), near)
+    ties = store(_anchor_links(anchors, sets, percent), "anchor-links")
+    groups = store(connected_components(sets.select(F.col("key").alias("id")), ties)
                    .select(F.col("id").alias("key"), F.col("label").alias("group")), "groups")
-    crossing = store(_crossing_links(entries, sets, groups, percent), "crossing-links")
+    crossing = store(_crossing_links(shared, near, sets, groups, percent), "crossing-links")
     ties = (crossing.join(groups.select(F.col("key").alias("src"), F.col("group").alias("a")), "src")
             .join(groups.select(F.col("key").alias("dst"), F.col("group").alias("b")), "dst"))
     merged = connected_components(groups.select(F.col("group").alias("id")), ties.select(F.col("a").alias("src"), F.col("b").alias("dst")))

@@ -277,3 +277,28 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
         a, b = np.unique(a), np.unique(b)
         bits = np.unpackbits((shingle_join.parity_sketch(a) ^ shingle_join.parity_sketch(b)).view(np.uint8)).sum()
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_texts_with_an_equal_anchor_are_tied_whichever_bits_differ(spark):
+    common = list(range(1000, 1100))
+    sets = spark.createDataFrame([(1, common), (2, [*common, 7, 56])], "key bigint, tokens array<int>")
+    links = shingle_join._anchor_links(sets.selectExpr("key", "array(5L) anchors"), sets, 85).collect()
+    assert [sorted(r) for r in links] == [[1, 2]]
+
+
+@pytest.mark.parametrize("n", [900, 1024, 1100, 2048, 2300, 9000])
+def test_similar_sets_have_a_similar_pair_of_pieces(n):
+    r = np.random.default_rng(n)
+    own = np.unique(r.integers(0, 2**64, n, dtype=np.uint64))
+    for other in (own[r.permutation(n)[:-(-n * 85 // 100)]], np.concatenate([own[n // 13:], r.integers(0, 2**64, n // 13, dtype=np.uint64)])):
+        cut = [shingle_join.set_pieces(np.unique(x), 85) for x in (own, other)]
+        assert all(len(piece) < 1.4 * shingle_join.PIECE for pieces in cut for _, piece in pieces)
+        assert any(a == b and 100 * len(np.intersect1d(x, y)) >= 85 * len(np.union1d(x, y)) for a, x in cut[0] for b, y in cut[1])
+
+
+def test_long_similar_texts_are_grouped(spark):
+    long = sentence(1, 2600).split()
+    rows = [(1, " ".join(long)), (2, " ".join(long[300:])), (3, " ".join(long[:2000])), (4, " ".join(long[:1950] + sentence(2, 60).split())),
+            (5, sentence(3, 1100)), (6, sentence(3, 1000)), (7, sentence(4, 1100))]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA), words=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7}
